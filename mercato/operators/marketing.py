@@ -323,3 +323,26 @@ def approx_campaign_reach(events: DataFrame, lg_k: int = 14) -> DataFrame:
         .groupBy("utm_campaign", F.to_date("event_ts").alias("day"))
         .agg(approx_distinct("visitor_id", lg_k).alias("approx_visitors"))
     )
+
+
+def approx_daily_customers(orders: DataFrame, events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct ordering customers and distinct web visitors per UTC day."""
+    cust = (
+        orders.filter(F.col("customer_id").isNotNull())
+        .groupBy(F.to_date("created_timestamp").alias("day"))
+        .agg(approx_distinct("customer_id", lg_k).alias("approx_customers"))
+    )
+    vis = (
+        events.filter(F.col("visitor_id").isNotNull())
+        .groupBy(F.to_date("event_ts").alias("day"))
+        .agg(approx_distinct("visitor_id", lg_k).alias("approx_visitors"))
+    )
+    days = orders.select(F.to_date("created_timestamp").alias("day")).unionByName(
+        events.select(F.to_date("event_ts").alias("day"))
+    ).distinct()
+    x = days.join(cust, on="day", how="left").join(vis, on="day", how="left")
+    return x.select(
+        "day",
+        F.coalesce("approx_customers", F.lit(0.0)).alias("approx_customers"),
+        F.coalesce("approx_visitors", F.lit(0.0)).alias("approx_visitors"),
+    )
