@@ -75,12 +75,22 @@ def orders_from_events(events: DataFrame) -> DataFrame:
     """One row per completed order with a valid basket, plus its refunds, deletion and paid flag.
 
     ``events`` is ``order_events``. The kept completion is the earliest by
-    ``(original_timestamp, id)``; refunds are summed and the latest refund time kept.
+    ``(original_timestamp, id)`` with an unknown time after every known one;
+    refunds are summed and the latest refund time kept.
     """
     completed = events.filter((F.col("event") == COMPLETED) & valid_basket(F.col("products")))
     first = completed.groupBy("order_id").agg(
         F.min(
-            F.struct("original_timestamp", "id", "checkout_id", "user_id", "currency", "total", "products")
+            F.struct(
+                F.col("original_timestamp").isNull().alias("__unknown_time"),
+                "original_timestamp",
+                "id",
+                "checkout_id",
+                "user_id",
+                "currency",
+                "total",
+                "products",
+            )
         ).alias("c")
     )
     after = events.filter(F.col("event").isin(REFUNDED, DELETED)).groupBy("order_id").agg(

@@ -1,11 +1,13 @@
 -- Orders on one side only between the checkout feed and the shop export, or with differing totals.
 WITH latest AS (
-    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC) = 1
+    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC, event DESC, original_timestamp DESC NULLS LAST,
+        order_id DESC NULLS LAST, checkout_id DESC NULLS LAST, user_id DESC NULLS LAST, currency DESC NULLS LAST, total DESC NULLS LAST,
+        products DESC NULLS LAST, presentment_amount DESC NULLS LAST) = 1
 ),
 completed AS (
     SELECT * FROM latest
     WHERE event = 'order_completed' AND json_valid(products) AND json_type(products) = 'ARRAY' AND json_array_length(products) > 0
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY original_timestamp, id) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY original_timestamp NULLS LAST, id) = 1
 ),
 after AS (
     SELECT order_id, sum(CASE WHEN event = 'order_refunded' THEN presentment_amount END) AS refund_amount,
@@ -23,12 +25,13 @@ SELECT c.order_id, c.checkout_id, c.user_id, c.original_timestamp AS ordered_at,
        NOT coalesce(a.refunded, false) AND NOT coalesce(a.deleted, false) AS is_paid_order
 FROM completed c LEFT JOIN after a ON a.order_id = c.order_id
 ),
-shop AS (SELECT CAST(order_id AS VARCHAR) AS order_id, total_price FROM shop_orders WHERE customer_id IS NOT NULL),
+shop AS (SELECT CAST(order_id AS VARCHAR) AS order_id, total_price, true AS on_shop FROM shop_orders WHERE customer_id IS NOT NULL),
+ev_side AS (SELECT *, true AS on_events FROM ev),
 j AS (
     SELECT coalesce(e.order_id, s.order_id) AS order_id,
-           CASE WHEN e.order_id IS NULL THEN 'missing_in_events' WHEN s.order_id IS NULL THEN 'missing_in_shop'
+           CASE WHEN e.on_events IS NULL THEN 'missing_in_events' WHEN s.on_shop IS NULL THEN 'missing_in_shop'
                 WHEN e.total IS DISTINCT FROM s.total_price THEN 'total_mismatch' END AS status,
            e.total AS event_total, s.total_price AS shop_total, CAST(e.total - s.total_price AS DECIMAL(19,2)) AS difference
-    FROM ev e FULL OUTER JOIN shop s ON s.order_id = e.order_id
+    FROM ev_side e FULL OUTER JOIN shop s ON s.order_id = e.order_id
 )
 SELECT * FROM j WHERE status IS NOT NULL

@@ -1,11 +1,13 @@
 -- Orders rebuilt from tracked completion events with valid baskets.
 WITH latest AS (
-    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC) = 1
+    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC, event DESC, original_timestamp DESC NULLS LAST,
+        order_id DESC NULLS LAST, checkout_id DESC NULLS LAST, user_id DESC NULLS LAST, currency DESC NULLS LAST, total DESC NULLS LAST,
+        products DESC NULLS LAST, presentment_amount DESC NULLS LAST) = 1
 ),
 completed AS (
     SELECT * FROM latest
     WHERE event = 'order_completed' AND json_valid(products) AND json_type(products) = 'ARRAY' AND json_array_length(products) > 0
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY original_timestamp, id) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY original_timestamp NULLS LAST, id) = 1
 ),
 after AS (
     SELECT order_id, sum(CASE WHEN event = 'order_refunded' THEN presentment_amount END) AS refund_amount,

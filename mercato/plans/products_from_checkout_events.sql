@@ -1,6 +1,8 @@
 -- Distinct products of valid tracked checkout baskets.
 WITH latest AS (
-    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC) = 1
+    SELECT * FROM web_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY uuid_ts DESC, event DESC, original_timestamp DESC NULLS LAST,
+        order_id DESC NULLS LAST, checkout_id DESC NULLS LAST, user_id DESC NULLS LAST, currency DESC NULLS LAST, total DESC NULLS LAST,
+        products DESC NULLS LAST, presentment_amount DESC NULLS LAST) = 1
 ),
 items AS (
     SELECT DISTINCT
