@@ -35,6 +35,19 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
+def earliest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Exactly one row per key: the least by ``order``, then by the remaining columns.
+
+    NULLs sort lowest. The mirror of ``latest_row``, combined map-side the same way.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    agg = df.groupBy(*keys).agg(F.min(packed).alias("__row"))
+    return agg.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in order + rest]).select(
+        *df.columns
+    )
+
+
 def union_sources(frames: dict[str, DataFrame], column: str = "source") -> DataFrame:
     """Stack feeds by column name, tagging each row with its feed name.
 

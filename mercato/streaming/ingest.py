@@ -1,34 +1,30 @@
 """Continuous ingestion into tables keyed by message or order id, surviving restarts.
 
-Each micro-batch is written to its own folder of an append-only log,
-replacing that folder if the batch is replayed after a failure, so replays
-never duplicate rows. The current table is the log reduced to the latest
-row per key (merge on read); ``compact`` materializes it to a new location.
+Each micro-batch is committed once to an append-only log (see ``batchlog``):
+a batch replayed after a failure is skipped, so replays never duplicate
+rows. The current table is the log reduced to the latest row per key
+(merge on read); ``compact`` materializes it to a new location.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.operators import checkout as co
 from mercato.operators.web import conform_page_events, conform_track_events, latest_messages
-
-BATCH_COLUMN = "batch_id"
+from mercato.streaming.batchlog import commit_batch, read_batches
 
 
 def _append_batch(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
+        commit_batch(batch, log_path, batch_id)
 
     return write
 
 
 def start_log(stream: DataFrame, log_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write every micro-batch of ``stream`` to its own folder under ``log_path``."""
+    """Commit every micro-batch of ``stream`` once to the log under ``log_path``."""
     writer = stream.writeStream.foreachBatch(_append_batch(log_path)).option("checkpointLocation", checkpoint_path)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -36,7 +32,7 @@ def start_log(stream: DataFrame, log_path: str, checkpoint_path: str, trigger: d
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).drop(BATCH_COLUMN)
+    return read_batches(spark, log_path)
 
 
 def event_stream(pages: DataFrame, tracks: DataFrame) -> DataFrame:
