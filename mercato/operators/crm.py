@@ -415,3 +415,67 @@ def visit_recency(history: DataFrame, as_of: str = "2026-01-01 00:00:00", days:
         "last_page_title",
         F.when(F.col("__n") > 0, F.col("__n")).cast("bigint").alias("views_90d"),
     )
+
+
+# ---------------------------------------------------------------- segments
+
+SEGMENT_INTERESTS = ("paint_score", "wallpaper_score", "sample_score", "trade_score", "blog_views", "podcast_views")
+
+
+def contact_segments(
+    contacts: DataFrame,
+    bridge: DataFrame,
+    interests: DataFrame,
+    recency: DataFrame,
+    influencers: DataFrame | None = None,
+) -> DataFrame:
+    """Engagement, buying stage and segment per contact that belongs to a company.
+
+    Engagement from page views in the last 90 days: over 30 'Highly Engaged',
+    1 to 30 'Engaged', else 'Historic'. Stage: 'Buying' with any pricing
+    view, else 'Researching'. Segment: without an influencer status
+    ('Prospect' with pricing or case-study views, else 'Visitor'); with one
+    (the string 'None' counts as a status), 'Engaged Influencer' given any
+    topic score or blog or podcast view, else 'Champion Prospect' given
+    pricing or case-study views, else 'Contact'. ``influencers`` holds
+    ``(contact_pk, influencer_status)`` from product usage; without it every
+    status is unknown. Measures a contact lacks count as 0. All inputs are
+    one row per contact and join by shuffle on ``contact_pk``.
+    """
+    base = contacts.select("contact_pk", "contact_name").join(
+        bridge.select("contact_pk"), on="contact_pk", how="left_semi"
+    )
+    measures = interests.select("contact_pk", *SEGMENT_INTERESTS, "pricing_views", "case_study_views")
+    out = base.join(measures, on="contact_pk", how="left").join(
+        recency.select("contact_pk", "views_90d"), on="contact_pk", how="left"
+    )
+    if influencers is None:
+        out = out.withColumn("influencer_status", F.lit(None).cast("string"))
+    else:
+        out = out.join(influencers.select("contact_pk", "influencer_status"), on="contact_pk", how="left")
+    counts = [*SEGMENT_INTERESTS, "pricing_views", "case_study_views", "views_90d"]
+    out = out.select(
+        "contact_pk", "contact_name", "influencer_status",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )
+    views = F.col("views_90d")
+    pricing = F.col("pricing_views") > 0
+    researched = pricing | (F.col("case_study_views") > 0)
+    interested = F.lit(False)
+    for c in SEGMENT_INTERESTS:
+        interested = interested | (F.col(c) > 0)
+    return out.select(
+        "contact_pk",
+        "contact_name",
+        "views_90d",
+        "pricing_views",
+        "case_study_views",
+        "influencer_status",
+        F.when(views > 30, "Highly Engaged").when(views >= 1, "Engaged").otherwise("Historic").alias("engagement"),
+        F.when(pricing, "Buying").otherwise("Researching").alias("buying_stage"),
+        F.when(F.col("influencer_status").isNull(), F.when(researched, "Prospect").otherwise("Visitor"))
+        .when(interested, "Engaged Influencer")
+        .when(researched, "Champion Prospect")
+        .otherwise("Contact")
+        .alias("segment"),
+    )

@@ -82,3 +82,20 @@ def contact_visit_recency(spark: SparkSession, data_dir: str, as_of: str = "2026
     return crm.visit_recency(_history(spark, data_dir), as_of)
 
 
+
+
+def contact_segments(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Per contact with a company: 90-day engagement, buying stage and segment from web history.
+
+    No product-usage feed is read, so influencer status is unknown for every
+    contact and the segment is 'Prospect' or 'Visitor'.
+    """
+    feeds = Feeds(spark, data_dir)
+    contacts = crm.contacts_dim(feeds.crm_contacts)
+    history = _history(spark, data_dir)
+    return crm.contact_segments(
+        contacts,
+        crm.contact_companies(contacts, crm.companies_dim(feeds.crm_companies)),
+        crm.interest_scores(history),
+        crm.visit_recency(history, as_of),
+    )
