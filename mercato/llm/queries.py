@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import quality_rules, sharding
+from mercato.llm import near_duplicates, quality_rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "char_divergence",
         "word_divergence",
     )
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document; the one with the least id stands for its class."""
+    classes = near_duplicates.duplicate_classes(_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
