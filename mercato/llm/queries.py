@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import near_duplicates, quality_rules, sharding
+from mercato.llm import near_duplicates, personal_data, quality_rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,16 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document; the one with the least id stands for its class."""
     classes = near_duplicates.duplicate_classes(_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    counts = [
+        F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    digest = F.sha2(personal_data.described(F.col("base_spans")), 256)
+    return found.select(
+        "doc_id", *counts, digest.alias("base_sha256"), personal_data.described(F.col("spans")).alias("spans")
+    )
