@@ -5,16 +5,24 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import near_duplicates, personal_data, quality_rules, sharding
+from mercato.llm import mixing, near_duplicates, packing, personal_data, quality_rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer's JSON text; the folder defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to 24 shards of near equal bytes, equal texts together."""
     placed = sharding.shard_documents(_table(spark, data_dir, "documents"))
@@ -62,3 +70,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, digest.alias("base_sha256"), personal_data.described(F.col("spans")).alias("spans")
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition())
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a mix of sources by the square root of their sizes."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.with_positions(mixing.scheduled(docs, mixing.target_weights(docs)))
