@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import mixing, near_duplicates, packing, personal_data, quality_rules, sharding
+from mercato.llm import mixing, near_duplicates, packing, personal_data, quality_rules, sharding, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix of sources by the square root of their sizes."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source")
     return mixing.with_positions(mixing.scheduled(docs, mixing.target_weights(docs)))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest other embeddings of every 50th one."""
+    return vector_search.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
