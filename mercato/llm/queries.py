@@ -10,7 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import mixing, near_duplicates, packing, personal_data, quality_rules, sharding, vector_search
+from mercato.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +95,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest other embeddings of every 50th one."""
     return vector_search.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))

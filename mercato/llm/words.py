@@ -65,16 +65,34 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return found - found[0]
 
 
+def text_bytes(texts: pa.Array) -> np.ndarray:
+    """The UTF-8 bytes of all texts together."""
+    found = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[found[0] : found[-1]]
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of 64-bit values, which depends on these values and their order alone."""
+    _grow(len(values) + 1)
+    sums = np.cumsum(values * _powers[: len(values)], dtype=np.uint64)
+    first = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mix((sums[ends - 1] - first) * _inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and where each text's words start and end among them.
 
     ``texts`` comes from ``plain``. ``lower`` makes ASCII letters equal in either case.
     """
-    found = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[found[0] : found[-1]]
-    bounds = found - found[0]
+    return words_with_places(texts, lower)[:2]
+
+
+def words_with_places(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes`` and each word's first byte and the byte after its last, among ``text_bytes``."""
+    data, bounds = text_bytes(texts), _offsets(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
     space = _SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
@@ -83,11 +101,9 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     after = edge[1:].copy()
     after[:-1] |= space[1:]
     starts = np.flatnonzero(before & ~space)
-    ends = np.flatnonzero(after & ~space)
-    _grow(len(data) + 1)
-    sums = np.cumsum((_VALUE_LOWER if lower else _VALUE)[data] * _powers[: len(data)], dtype=np.uint64)
-    first = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return mix((sums[ends] - first) * _inverses[starts] + (ends - starts).astype(np.uint64)), np.searchsorted(starts, bounds)
+    ends = np.flatnonzero(after & ~space) + 1
+    hashes = run_hashes((_VALUE_LOWER if lower else _VALUE)[data], starts, ends)
+    return hashes, np.searchsorted(starts, bounds), starts, ends
 
 
 def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
