@@ -90,8 +90,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("digest", "first")
         .checkpoint()
     )
-    # The digests are stored, so Spark can split the rows of a very common unit over tasks.
-    later = units.join(repeated, "digest").where(place != F.col("first")).distinct()
+    # The digests are stored and nothing after the join groups by them, so Spark can split
+    # the rows of a very common unit over tasks.
+    later = units.join(repeated, "digest").where(place != F.col("first")).drop("digest").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("number")
     return (
         later.withColumn("run", F.col("number") - F.row_number().over(in_order))
