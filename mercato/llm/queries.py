@@ -18,6 +18,7 @@ from mercato.llm import (
     quality_rules,
     repeated_passages,
     sharding,
+    site_quality,
     vector_search,
 )
 
@@ -100,3 +101,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that an earlier document has too."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good and not toxic, from its text, source and language section."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    tables = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return site_quality.judge_documents(*tables, good, F.col("source"), F.col("lang"))

@@ -15,10 +15,11 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 21
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: White space and ASCII punctuation.
+_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _VALUE = np.random.default_rng(20250101).integers(1, 1 << 63, 256, dtype=np.uint64)
-_VALUE_LOWER = _VALUE.copy()
-_VALUE_LOWER[65:91] = _VALUE[97:123]
+_VALUE[65:91] = _VALUE[97:123]
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -79,21 +80,22 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends - 1] - first) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and where each text's words start and end among them.
 
-    ``texts`` comes from ``plain``. ``lower`` makes ASCII letters equal in either case.
+    ``texts`` comes from ``plain``. ASCII letters are equal in either case. ``bare`` words
+    end at ASCII punctuation too.
     """
-    return words_with_places(texts, lower)[:2]
+    return words_with_places(texts, bare)[:2]
 
 
-def words_with_places(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words_with_places(texts: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``word_hashes`` and each word's first byte and the byte after its last, among ``text_bytes``."""
     data, bounds = text_bytes(texts), _offsets(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
-    space = _SPACE[data]
+    space = (_BREAK if bare else _SPACE)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = edge[:-1].copy()
@@ -102,7 +104,7 @@ def words_with_places(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray,
     after[:-1] |= space[1:]
     starts = np.flatnonzero(before & ~space)
     ends = np.flatnonzero(after & ~space) + 1
-    hashes = run_hashes((_VALUE_LOWER if lower else _VALUE)[data], starts, ends)
+    hashes = run_hashes(_VALUE[data], starts, ends)
     return hashes, np.searchsorted(starts, bounds), starts, ends
 
 
