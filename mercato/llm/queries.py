@@ -21,9 +21,11 @@ from mercato.llm import (
     site_quality,
     vector_search,
 )
+from mercato.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
