@@ -8,6 +8,7 @@ ANSI mode (Spark's default). ``configure`` applies these to an existing session;
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,13 +58,16 @@ def local_session(
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the session's checkpoint folder, setting ``fallback`` only when unset.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is;
-    without it and without a fallback this raises rather than guess a local path.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; without
+    it and without a fallback this raises, since a local folder would not be shared. A
+    session on one machine gets a new temporary folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if fallback is None and re.match(r"local($|\[)", spark.sparkContext.master):
+        fallback = tempfile.mkdtemp(prefix="mercato-ckpt-")
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set; configure a shared folder")
     path = fallback
