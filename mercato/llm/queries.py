@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import (
+    language_model,
     mixing,
     near_duplicates,
     packing,
@@ -110,3 +111,12 @@ def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     tables = (_table(spark, data_dir, name) for name in ("documents", "labels"))
     return site_quality.judge_documents(*tables, good, F.col("source"), F.col("lang"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-likelihood of every document; one in seven is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scored = language_model.score_documents(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
