@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import days_between, month_start, months_between, weeks_between
 from mercato.functions.keys import key_of
+from mercato.functions.skew import splittable
 from mercato.functions.numbers import ratio
 from mercato.operators.sequencing import ordered_neighbours
 
@@ -116,15 +117,15 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, rules
 def order_lines_fact(enriched: DataFrame) -> DataFrame:
     """Keyed lines with class, tax, revenue and the product's age at order.
 
-    The product's first order time is a per-product ``min`` (catalogue-sized
-    result) joined back, so popular products do not concentrate in one task.
+    The product's first order time is a per-product ``min`` joined back in a form
+    that lets Spark split a popular product's lines.
     """
     first = (
         enriched.filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min("order_created_ts").alias("__first"))
     )
-    x = enriched.join(first, on="product_id", how="left")
+    x = enriched.join(splittable(first, "product_id"), on="product_id", how="left")
     return x.select(
         key_of("order_line_id").alias("order_line_pk"),
         "order_line_id",
@@ -151,7 +152,7 @@ def orders_fact(orders: DataFrame, customers: DataFrame, bucket_seconds: int = 8
 
     Guest orders (NULL customer) bypass the per-customer window and get NULLs.
     """
-    known_ids = customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
+    known_ids = splittable(customers.select("customer_id").distinct().withColumn("__known", F.lit(True)), "customer_id")
     base = orders.select("order_id", "customer_id", "created_timestamp", "total_price", "financial_status")
     with_cust = base.filter(F.col("customer_id").isNotNull())
     seq = ordered_neighbours(
@@ -159,7 +160,7 @@ def orders_fact(orders: DataFrame, customers: DataFrame, bucket_seconds: int = 8
         seq="customer_order_seq_number", prev="__prev",
     )
     first = with_cust.groupBy("customer_id").agg(F.min("created_timestamp").alias("__first"))
-    seq = seq.join(first, on="customer_id").select(
+    seq = seq.join(splittable(first, "customer_id"), on="customer_id").select(
         *base.columns,
         "customer_order_seq_number",
         F.when(F.col("customer_order_seq_number") == 1, F.lit("new")).otherwise(F.lit("repeat")).alias("new_vs_repeat"),
@@ -173,7 +174,8 @@ def orders_fact(orders: DataFrame, customers: DataFrame, bucket_seconds: int = 8
         F.lit(None).cast("bigint").alias("days_since_last_order"),
         F.lit(None).cast("bigint").alias("months_since_first_order"),
     )
-    out = seq.unionByName(guests).join(known_ids, on="customer_id", how="left")
+    # Guests would all meet in one task of a join by customer, so they are added after it.
+    out = seq.join(known_ids, on="customer_id", how="left").unionByName(guests.withColumn("__known", F.lit(False)))
     return out.select(
         key_of("order_id").alias("order_pk"),
         "order_id",

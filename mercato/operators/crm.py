@@ -433,11 +433,12 @@ def contact_segments(
 
     Engagement from page views in the last 90 days: over 30 'Highly Engaged',
     1 to 30 'Engaged', else 'Historic'. Stage: 'Buying' with any pricing
-    view, else 'Researching'. Segment: without an influencer status
-    ('Prospect' with pricing or case-study views, else 'Visitor'); with one
-    (the string 'None' counts as a status), 'Engaged Influencer' given any
-    topic score or blog or podcast view, else 'Champion Prospect' given
-    pricing or case-study views, else 'Contact'. ``influencers`` holds
+    view, else 'Researching'. Segment: without an influencer status,
+    'Prospect' with pricing or case-study views, else 'Visitor'. An
+    'Influencer' with any topic score or blog, podcast or case-study view is an
+    'Engaged Influencer', a 'Champion' with pricing or case-study views a
+    'Champion Prospect'; all others with a status, the string 'None'
+    included, are a 'Contact'. ``influencers`` holds
     ``(contact_pk, influencer_status)`` from product usage; without it every
     status is unknown. Measures a contact lacks count as 0. All inputs are
     one row per contact and join by shuffle on ``contact_pk``.
@@ -461,7 +462,7 @@ def contact_segments(
     views = F.col("views_90d")
     pricing = F.col("pricing_views") > 0
     researched = pricing | (F.col("case_study_views") > 0)
-    interested = F.lit(False)
+    interested = F.col("case_study_views") > 0
     for c in SEGMENT_INTERESTS:
         interested = interested | (F.col(c) > 0)
     return out.select(
@@ -474,8 +475,8 @@ def contact_segments(
         F.when(views > 30, "Highly Engaged").when(views >= 1, "Engaged").otherwise("Historic").alias("engagement"),
         F.when(pricing, "Buying").otherwise("Researching").alias("buying_stage"),
         F.when(F.col("influencer_status").isNull(), F.when(researched, "Prospect").otherwise("Visitor"))
-        .when(interested, "Engaged Influencer")
-        .when(researched, "Champion Prospect")
+        .when((F.col("influencer_status") == "Influencer") & interested, "Engaged Influencer")
+        .when((F.col("influencer_status") == "Champion") & researched, "Champion Prospect")
         .otherwise("Contact")
         .alias("segment"),
     )

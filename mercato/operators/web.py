@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import minutes_between, seconds_between
 from mercato.functions.keys import hash_key
 from mercato.functions.web import device_category, query_param, strip_www, url_host
+from mercato.functions.skew import splittable
 from mercato.operators.sequencing import gap_sessions, ordered_neighbours
 from mercato.sources.versions import latest_row
 
@@ -267,8 +268,11 @@ def rollup_sessions(sessionized: DataFrame, channels: dict[str, str] | None = No
 
 
 def blend_users(df: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add ``blended_user_id``: the visitor's stitched user id, else the visitor id."""
-    ids = identities.select("visitor_id", F.col("user_id").alias("__stitched"))
+    """Add ``blended_user_id``: the visitor's stitched user id, else the visitor id.
+
+    A crawler's events may be a large part of all, so the join can split them.
+    """
+    ids = splittable(identities.select("visitor_id", F.col("user_id").alias("__stitched")), "visitor_id")
     return df.join(ids, on="visitor_id", how="left").withColumn(
         "blended_user_id", F.coalesce("__stitched", "visitor_id")
     ).drop("__stitched")

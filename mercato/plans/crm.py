@@ -61,7 +61,8 @@ def customers_from_tracked_users(spark: SparkSession, data_dir: str) -> DataFram
     return crm.customers_from_tracked_users(clickstream(spark, data_dir).base_events)
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web events of all merged contacts."""
     feeds = Feeds(spark, data_dir)
     events = clickstream(spark, data_dir).blended_events
     return crm.contact_web_history(events, crm.contacts_dim(feeds.crm_contacts))
@@ -69,33 +70,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_web_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web events of users identified by a merged contact's email."""
-    return _history(spark, data_dir)
+    return web_history(spark, data_dir)
 
 
 def contact_interest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contact: weighted topic scores and page-section view counts from web history."""
-    return crm.interest_scores(_history(spark, data_dir))
+    return crm.interest_scores(web_history(spark, data_dir))
 
 
 def contact_visit_recency(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Per contact: latest page view and page views in the 90 days before ``as_of``."""
-    return crm.visit_recency(_history(spark, data_dir), as_of)
-
-
-
-
-def contact_segments(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Per contact with a company: 90-day engagement, buying stage and segment from web history.
-
-    No product-usage feed is read, so influencer status is unknown for every
-    contact and the segment is 'Prospect' or 'Visitor'.
-    """
-    feeds = Feeds(spark, data_dir)
-    contacts = crm.contacts_dim(feeds.crm_contacts)
-    history = _history(spark, data_dir)
-    return crm.contact_segments(
-        contacts,
-        crm.contact_companies(contacts, crm.companies_dim(feeds.crm_companies)),
-        crm.interest_scores(history),
-        crm.visit_recency(history, as_of),
-    )
+    return crm.visit_recency(web_history(spark, data_dir), as_of)

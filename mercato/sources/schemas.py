@@ -288,6 +288,70 @@ CRM_DEALS = _struct(
     ("loaded_at", TS),
 )
 
+HELPDESK_CONVERSATIONS = _struct(
+    ("conversation_id", L),
+    ("author_id", S),
+    ("assignee_id", S),
+    ("message_type", S),
+    ("subject", S),
+    ("body", S),
+    ("created_ts", TS),
+    ("loaded_at", TS),
+)
+
+CONTACT_ACTIVITY = _struct(
+    ("event_id", L),
+    ("source", S),
+    ("contact_id", S),
+    ("event_ts", TS),
+    ("email_address", S),
+    ("ad_campaign_id", S),
+    ("list_id", L),
+    ("action", S),
+    ("type", S),
+    ("url", S),
+    ("company_id", S),
+    ("usage_minutes", L),
+)
+
+PROJECTS = _struct(
+    ("project_id", L),
+    ("company_id", S),
+    ("project_name", S),
+    ("started_ts", TS),
+    (
+        "timesheets",
+        T.ArrayType(
+            _struct(
+                ("timesheet_id", L),
+                ("billing_date", TS),
+                ("hours_billed", T.DecimalType(9, 2)),
+                ("hourly_cost", MONEY),
+            )
+        ),
+    ),
+)
+
+INVOICE_LOADS = _struct(
+    ("invoice_id", L),
+    ("project_id", L),
+    ("source", S),
+    ("invoice_number", S),
+    ("company_id", S),
+    ("invoice_status", S),
+    ("invoice_type", S),
+    ("currency", S),
+    ("created_ts", TS),
+    ("issue_ts", TS),
+    ("due_ts", TS),
+    ("sent_ts", TS),
+    ("paid_ts", TS),
+    ("revenue_amount", MONEY),
+    ("services_amount", MONEY),
+    ("tax_amount", MONEY),
+    ("due_amount", MONEY),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "web_pages": WEB_PAGES,
     "web_tracks": WEB_TRACKS,
@@ -301,4 +365,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "crm_companies": CRM_COMPANIES,
     "crm_contacts": CRM_CONTACTS,
     "crm_deals": CRM_DEALS,
+    "helpdesk_conversations": HELPDESK_CONVERSATIONS,
+    "contact_activity": CONTACT_ACTIVITY,
+    "projects": PROJECTS,
+    "invoice_loads": INVOICE_LOADS,
 }

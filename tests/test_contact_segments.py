@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mercato.operators.crm import SEGMENT_INTERESTS, contact_segments
-from mercato.plans import crm as crm_jobs
+from mercato.plans import clients, crm as crm_jobs
 
 MEASURES = [*SEGMENT_INTERESTS, "pricing_views", "case_study_views"]
 
@@ -16,9 +16,9 @@ def expected(views, pricing, case, interest, status):
     researched = pricing > 0 or case > 0
     if status is None:
         segment = "Prospect" if researched else "Visitor"
-    elif interest:
+    elif status == "Influencer" and (interest or case > 0):
         segment = "Engaged Influencer"
-    elif researched:
+    elif status == "Champion" and researched:
         segment = "Champion Prospect"
     else:
         segment = "Contact"
@@ -33,6 +33,11 @@ def test_rules_on_built_rows(spark):
         "c3": (1, 0, 0, 5, "None"),  # the string 'None' is a status, not a missing one
         "c4": (0, 0, 0, 0, "Influencer"),
         "c5": (None, 0, 0, 0, None),  # no recent views at all
+        "c8": (2, 0, 0, 3, "Influencer"),
+        "c9": (2, 0, 0, 3, "Champion"),
+        "c10": (2, 1, 1, 3, "None"),
+        "c11": (2, 1, 0, 0, "Influencer"),
+        "c12": (2, 0, 1, 0, "Influencer"),
     }
     contacts = spark.createDataFrame([(k, f"name {k}") for k in [*cases, "c6", "c7"]], "contact_pk string, contact_name string")
     bridge = spark.createDataFrame([(k, "co") for k in [*cases, "c6"]], "contact_pk string, company_pk string")
@@ -54,7 +59,9 @@ def test_rules_on_built_rows(spark):
 
 
 def test_job_has_one_row_per_contact_with_a_company(spark, smallest):
-    result = crm_jobs.contact_segments(spark, smallest)
+    result = clients.contact_segments(spark, smallest)
     bridge = crm_jobs.contact_companies(spark, smallest).select("contact_pk").distinct()
     assert result.count() == result.select("contact_pk").distinct().count() == bridge.count()
-    assert result.filter(F.col("segment").isin("Prospect", "Visitor")).count() == result.count()
+    # Contacts with product usage have a status, so they are neither prospects nor visitors.
+    with_status = F.col("influencer_status").isNotNull()
+    assert result.filter(with_status == F.col("segment").isin("Prospect", "Visitor")).count() == 0
