@@ -15,14 +15,14 @@ from mercato.llm.mixing import mix_documents
 from mercato.llm.near_duplicates import drop_near_duplicates
 from mercato.llm.packing import pack_documents
 from mercato.llm.personal_data import mask_personal_data
-from mercato.llm.quality_rules import apply_rules
+from mercato.llm.quality_rules import keep_passing
 from mercato.llm.queries import tokenizer_definition
 from mercato.session import ensure_checkpoint_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return apply_rules(docs).where("kept").select(*docs.columns)
+    return keep_passing(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,5 +114,7 @@ def with_positions(placed: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: dict[str | None, int] | None = None) -> DataFrame:
     """All documents in the order of the mix, with their columns as they were."""
-    placed = scheduled(docs, target_weights(docs) if weights is None else weights)
-    return placed.orderBy("slot", "block_place").select(*docs.columns)
+    # The whole row travels as one column, so no name of its columns can clash.
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    placed = scheduled(rows, target_weights(docs) if weights is None else weights)
+    return placed.orderBy("slot", "block_place").select("row.*")

@@ -231,5 +231,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), out.otherwise(a["out"]).alias("out"))
 
     masked = F.aggregate("spans", first, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).select(*docs.columns)
+    # The whole row travels as one column, so no name of its columns can clash.
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
+    hidden = F.when(F.size("spans") > 0, masked).otherwise(text).alias("text")
+    return found.select(*[hidden if c == "text" else F.col(f"row.{c}") for c in docs.columns])

@@ -50,38 +50,39 @@ def _kept_chars(text: Column, chars: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{chars}]++", ""))
 
 
-def with_histograms(docs: DataFrame) -> DataFrame:
-    """Add ``q_text``, ``q_words``, the reference key ``q_lang`` and the counts ``q_chars`` and ``q_common``."""
-    listed = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(F.lit("?"))
-    text, words = F.col("q_text"), F.col("q_words")
-    common = reduce(
-        lambda rest, lang: F.when(
-            F.col("q_lang") == lang, F.filter(words, lambda w: w.isin(*COMMON_WORDS[lang]))
-        ).otherwise(rest),
-        COMMON_WORDS,
-        F.array().cast("array<string>"),
-    )
-    bins = reduce(
-        lambda rest, lang: F.when(F.col("q_lang") == lang, F.array(*map(F.lit, COMMON_WORDS[lang]))).otherwise(rest),
-        COMMON_WORDS,
-        F.array().cast("array<string>"),
-    )
+def _by_language(key: Column, values: dict[str, Column], otherwise: Column) -> Column:
+    return reduce(lambda rest, lang: F.when(key == lang, values[lang]).otherwise(rest), values, otherwise)
+
+
+def reference_key(lang: Column) -> Column:
+    """The language if it is a listed one, else ``?``."""
+    return F.when(lang.isin(*COMMON_WORDS), lang).otherwise(F.lit("?"))
+
+
+def histograms(text: Column, key: Column) -> Column:
+    """A text's ``words``, its counts by character class ``chars`` and by common word ``common``; other words come last."""
+    none = F.array().cast("array<string>")
+    bins = _by_language(key, {k: F.array(*map(F.lit, v)) for k, v in COMMON_WORDS.items()}, none)
+
+    def characters(words: Column) -> Column:
+        def classes(rare: Column) -> Column:
+            spaces = F.length(text) - F.length(F.array_join(words, ""))
+            return F.array(spaces, *[_kept_chars(rare, c) for c in (SYMBOLS, "A-Z", "0-9", MARKS)])
+
+        counted = _once(F.regexp_replace(text, r"[a-z\x20]++", ""), classes)
+        return _once(counted, lambda c: F.concat(c, F.array(F.length(text) - _total(c).cast("int"))))
 
-    def counts_of(seen: Column) -> Column:
-        each = F.transform(bins, lambda b: F.size(F.filter(seen, lambda w: w == b)))
-        return F.concat(each, F.array(F.size(words) - F.size(seen)))
-
-    def classes_of(rare: Column) -> Column:
-        in_words = F.length(F.array_join(words, ""))
-        return F.array(F.length(text) - in_words, *[_kept_chars(rare, c) for c in (SYMBOLS, "A-Z", "0-9", MARKS)])
-
-    return (
-        docs.withColumn("q_text", F.coalesce("text", F.lit("")))
-        .withColumn("q_lang", listed)
-        .withColumn("q_words", F.array_remove(F.split("q_text", f"[{SPACE}]+"), ""))
-        .withColumn("q_chars", _once(F.regexp_replace(text, r"[a-z\x20]++", ""), classes_of))
-        .withColumn("q_chars", F.concat("q_chars", F.array(F.length(text) - _total(F.col("q_chars")).cast("int"))))
-        .withColumn("q_common", _once(common, counts_of))
+    def common(words: Column) -> Column:
+        def counts(seen: Column) -> Column:
+            each = F.transform(bins, lambda b: F.size(F.filter(seen, lambda w: w == b)))
+            return F.concat(each, F.array(F.size(words) - F.size(seen)))
+
+        listed = {k: F.filter(words, lambda w: w.isin(*v)) for k, v in COMMON_WORDS.items()}
+        return _once(_by_language(key, listed, none), counts)
+
+    return _once(
+        F.array_remove(F.split(text, f"[{SPACE}]+"), ""),
+        lambda w: F.struct(w.alias("words"), characters(w).alias("chars"), common(w).alias("common")),
     )
 
 
@@ -94,19 +95,20 @@ def language_references(docs: DataFrame, min_chars: int, min_words: int) -> dict
 
     One row per listed language and one for the rest, whatever the number of documents.
     """
-    long_enough = (F.length("q_text") >= min_chars) & (F.size("q_words") >= min_words)
-    measured = with_histograms(docs).select(
-        "q_lang",
-        F.when(long_enough, _shares(F.col("q_chars"))).alias("c"),
-        F.when(long_enough, _shares(F.col("q_common"))).alias("w"),
-    )
+    text, key = F.coalesce("text", F.lit("")), reference_key(F.col("lang"))
+
+    def shares(h: Column) -> Column:
+        long_enough = (F.length(text) >= min_chars) & (F.size(h["words"]) >= min_words)
+        return F.when(long_enough, F.struct(_shares(h["chars"]).alias("c"), _shares(h["common"]).alias("w")))
+
+    measured = docs.select(key.alias("key"), _once(histograms(text, key), shares).alias("q")).select("key", "q.c", "q.w")
     n_words = 1 + max(map(len, COMMON_WORDS.values()))
-    means = measured.groupBy("q_lang").agg(
+    means = measured.groupBy("key").agg(
         F.array(*[F.avg(F.get("c", F.lit(i))) for i in range(len(CHAR_CLASSES))]).alias("c"),
         F.array(*[F.avg(F.get("w", F.lit(i))) for i in range(n_words)]).alias("w"),
     )
     return {
-        r["q_lang"]: (r["c"], [x for x in r["w"] if x is not None]) for r in means.collect() if r["c"][0] is not None
+        r["key"]: (r["c"], [x for x in r["w"] if x is not None]) for r in means.collect() if r["c"][0] is not None
     }
 
 
@@ -119,12 +121,20 @@ def divergence(shares: Column, reference: Column) -> Column:
     return _total(F.zip_with(shares, reference, lambda p, q: (part(p, q) + part(q, p)) / 2))
 
 
-def repeated_words(words: Column, windows: str) -> Column:
+def repeated_words(words: Column) -> Column:
     """How many words lie in windows of five words that occur twice or more.
 
-    ``windows`` names the column of window digests in order. Positions are only
-    sorted for texts that repeat a window at all.
+    Positions are only sorted for texts that repeat a window at all.
     """
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(
+        F.array().cast("array<int>")
+    )
+    digests = lambda hashes: F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
+    return _once(_once(F.transform(words, lambda w: F.xxhash64(w)), digests), _covered)
+
+
+def _covered(windows: Column) -> Column:
+    """How many positions the repeated ones among the digests of successive windows cover."""
     placed = F.sort_array(F.transform(windows, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
 
     def count(sorted_windows: Column) -> Column:
@@ -143,59 +153,59 @@ def repeated_words(words: Column, windows: str) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _once(placed, count)).otherwise(0)
 
 
-def apply_rules(
+def rules_verdict(
     docs: DataFrame,
     max_char_divergence: float = 0.06,
     max_word_divergence: float = 0.055,
     min_chars: int = 200,
     min_words: int = 100,
-) -> DataFrame:
-    """All documents with their measures, ``base_failed``, both divergences and the verdict ``kept``."""
+) -> Column:
+    """For each document of ``docs``: its measures ``m``, ``base_failed`` and the verdict ``kept``.
+
+    The measures are one expression rather than a chain of columns. Spark repeats the
+    definitions of such a chain when a filter follows it, each within the next.
+    """
     references = language_references(docs, min_chars, min_words)
+    text, key = F.coalesce("text", F.lit("")), reference_key(F.col("lang"))
+    far = lambda value, limit: F.coalesce(value > limit, F.lit(False))
 
     def reference(which: int) -> Column:
-        value = F.lit(None).cast("array<double>")
-        for lang, shares in references.items():
-            value = F.when(F.col("q_lang") == lang, F.array(*map(F.lit, shares[which]))).otherwise(value)
-        return value
-
-    hashes, words, text = F.col("q_hashes"), F.col("q_words"), F.col("q_text")
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(
-        F.array().cast("array<int>")
-    )
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
-    far = lambda column, limit: F.coalesce(F.col(column) > limit, F.lit(False))
-    return (
-        with_histograms(docs)
-        .withColumn("q_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-        .withColumn(
-            "q_windows", F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
-        )
-        .withColumn("n_words", F.size(words).cast("long"))
-        .withColumn("word_chars", (F.length(text) - F.get("q_chars", F.lit(0))).cast("long"))
-        .withColumn("n_symbols", F.get("q_chars", F.lit(1)).cast("long"))
-        .withColumn("n_dup_lines", _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", repeated_words(words, "q_windows").cast("long"))
-        .withColumn(
-            "base_failed",
-            (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-        )
-        .withColumn(
-            "char_divergence",
-            F.when(F.length(text) >= min_chars, divergence(_shares(F.col("q_chars")), reference(0))),
-        )
-        .withColumn(
-            "word_divergence",
-            F.when(
-                (F.size(words) >= min_words) & (F.col("q_lang") != "?"),
-                divergence(_shares(F.col("q_common")), reference(1)),
-            ),
-        )
-        .withColumn(
-            "kept",
-            ~F.col("base_failed")
-            & ~far("char_divergence", max_char_divergence)
-            & ~far("word_divergence", max_word_divergence),
-        )
-        .drop("q_text", "q_lang", "q_words", "q_chars", "q_common", "q_hashes", "q_windows")
-    )
+        values = {k: F.array(*map(F.lit, shares[which])) for k, shares in references.items()}
+        return _by_language(key, values, F.lit(None).cast("array<double>"))
+
+    def measures(h: Column) -> Column:
+        words = h["words"]
+        lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
+        compared = (F.size(words) >= min_words) & (key != "?")
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(text) - F.get(h["chars"], F.lit(0)),
+            "n_symbols": F.get(h["chars"], F.lit(1)),
+            "n_dup_lines": _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+            "n_repeat_words": repeated_words(words),
+        }
+        divergences = {
+            "char_divergence": F.when(F.length(text) >= min_chars, divergence(_shares(h["chars"]), reference(0))),
+            "word_divergence": F.when(compared, divergence(_shares(h["common"]), reference(1))),
+        }
+        return F.struct(*[v.cast("long").alias(k) for k, v in found.items()], *[v.alias(k) for k, v in divergences.items()])
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        odd = far(m["char_divergence"], max_char_divergence) | far(m["word_divergence"], max_word_divergence)
+        return F.struct(m.alias("m"), failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
+
+    return _once(_once(histograms(text, key), measures), judged)
+
+
+def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
+    """All documents with their measures, ``base_failed``, both divergences and ``kept``; these replace columns of the same name."""
+    judged = docs.select("*", rules_verdict(docs, **limits).alias("q_verdict"))
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_divergence", "word_divergence"]
+    own = [c for c in docs.columns if c not in (*added, "base_failed", "kept")]
+    return judged.select(*own, "q_verdict.m.*", "q_verdict.base_failed", "q_verdict.kept")
+
+
+def keep_passing(docs: DataFrame, **limits: float) -> DataFrame:
+    """The documents that pass, with their columns as they were."""
+    return docs.where(rules_verdict(docs, **limits)["kept"])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -17,6 +19,7 @@ def test_stages_take_effect(spark, tmp_path):
     private = [(300, prose(80) + " write to someone@example.org now", "en", "s1", 1)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame(good + copies + bad + private, schema)
+    docs = docs.withColumns({c: F.lit("x") for c in ("kept", "spans", "slot", "length", "id")})  # names that stages use too
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     kept = [docs]
