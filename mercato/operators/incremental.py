@@ -11,25 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.skew import splittable
 from mercato.operators.sequencing import gap_sessions, ordered_neighbours
 from mercato.operators.web import blend_users, rollup_sessions, sessionize_events, stitch_identities
 
 
 def _cutoff(stored: DataFrame, column: str, lookback_hours: float) -> DataFrame:
+    """One row: the newest stored time less the lookback. With nothing stored, every event is new."""
     seconds = int(round(lookback_hours * 3600))
-    return stored.agg(F.max(column).alias("__newest")).select(
-        (F.col("__newest") - F.expr(f"INTERVAL {seconds} SECONDS")).alias("__cutoff")
-    )
+    newest = F.max(column) - F.expr(f"INTERVAL {seconds} SECONDS")
+    return stored.agg(F.coalesce(newest, F.lit("0001-01-01").cast("timestamp")).alias("__cutoff"))
 
 
 def active_visitors(events: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Visitors holding an event at or after the cutoff."""
+    """Visitors with an event at or after the cutoff: the first such event's time, and the cutoff."""
     return (
         events.filter(F.col("visitor_id").isNotNull())
         .crossJoin(F.broadcast(cutoff))
         .filter(F.col("event_ts") >= F.col("__cutoff"))
-        .select("visitor_id")
-        .distinct()
+        .groupBy("visitor_id")
+        .agg(F.min("event_ts").alias("__first"), F.first("__cutoff").alias("__cutoff"))
     )
 
 
@@ -41,7 +42,7 @@ def resessionize_active_visitors(stored_events: DataFrame, base_events: DataFram
     their histories are recomputed; other visitors keep their stored rows.
     """
     cutoff = _cutoff(stored_events, "event_ts", lookback_hours)
-    active = active_visitors(base_events, cutoff)
+    active = splittable(active_visitors(base_events, cutoff).select("visitor_id"), "visitor_id")
     recomputed = sessionize_events(base_events.join(active, on="visitor_id", how="left_semi"))
     cols = ["event_source", "event_id", "visitor_id", "event_ts", "session_id", "session_number", "time_on_page_s"]
     kept = stored_events.join(active, on="visitor_id", how="left_anti")
@@ -57,40 +58,39 @@ def refresh_recent_sessions(
 ) -> DataFrame:
     """Rebuild the sessions of recently active visitors and continue session numbering.
 
-    For a visitor with an event at or after the cutoff, stored sessions that
-    end at or after the cutoff are replaced by sessions rebuilt from its
-    events since the earliest replaced start (or the cutoff when none is
-    replaced); a session spanning the cutoff is therefore rebuilt whole and
-    late events before that point are ignored. Session numbers continue from
-    the visitor's kept sessions, user session numbers from the user's kept sessions.
+    A visitor is active with an event at or after the cutoff. Its stored sessions
+    are replaced if they end at or after the cutoff, or if its first event since
+    then continues them. The new sessions come from all its events since the
+    earliest replaced start, or since the cutoff if that is earlier: a session
+    across the cutoff is rebuilt whole, and no event from the cutoff on is lost.
+    Late events before that point are ignored, even just before a new session.
+    Session numbers continue from the visitor's kept sessions, user session
+    numbers from the user's kept sessions.
     """
-    cutoff = _cutoff(stored_sessions, "session_start_ts", lookback_hours)
-    active = active_visitors(base_events, cutoff)
-    s = stored_sessions.crossJoin(F.broadcast(cutoff))
-    replaced_flag = F.col("session_end_ts") >= F.col("__cutoff")
-    s = s.join(active.withColumn("__active", F.lit(True)), on="visitor_id", how="left").withColumn(
-        "__replace", F.coalesce(F.col("__active"), F.lit(False)) & replaced_flag
-    )
-    kept = s.filter(~F.col("__replace"))
-    starts = (
-        s.filter(F.col("__replace"))
-        .groupBy("visitor_id")
-        .agg(F.min("session_start_ts").alias("__from"))
-    )
-    windows = active.join(starts, on="visitor_id", how="left").crossJoin(F.broadcast(cutoff)).select(
-        "visitor_id", F.coalesce("__from", "__cutoff").alias("__from")
+    active = active_visitors(base_events, _cutoff(stored_sessions, "session_start_ts", lookback_hours))
+    continued = F.unix_seconds("session_end_ts") + gap_seconds >= F.unix_seconds("__first")
+    stored = stored_sessions.join(splittable(active, "visitor_id"), on="visitor_id", how="left").withColumn(
+        "__replaced", F.coalesce((F.col("session_end_ts") >= F.col("__cutoff")) | continued, F.lit(False))
     )
-    recent = base_events.join(windows, on="visitor_id", how="inner").filter(F.col("event_ts") >= F.col("__from")).drop("__from")
+    kept = stored.filter(~F.col("__replaced"))
+    starts = stored.filter("__replaced").groupBy("visitor_id").agg(F.min("session_start_ts").alias("__start"))
+    since = active.join(starts, on="visitor_id", how="left").select("visitor_id", F.least("__start", "__cutoff").alias("__from"))
+    histories = base_events.join(splittable(since, "visitor_id"), on="visitor_id")
     renumbered = gap_sessions(
-        recent, ["visitor_id"], "event_ts", ["event_id", "event_source"], gap_seconds=gap_seconds,
-        bucket_seconds=bucket_seconds, number="__local_number", next_gap="__next_gap",
+        histories.filter(F.col("event_ts") >= F.col("__from")).drop("__from"),
+        ["visitor_id"],
+        "event_ts",
+        ["event_id", "event_source"],
+        gap_seconds=gap_seconds,
+        bucket_seconds=bucket_seconds,
+        number="__local_number",
+        next_gap="__next_gap",
     ).drop("__next_gap")
     kept_per_visitor = kept.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__kept_n"))
-    renumbered = renumbered.join(kept_per_visitor, on="visitor_id", how="left").withColumn(
+    renumbered = renumbered.join(splittable(kept_per_visitor, "visitor_id"), on="visitor_id", how="left").withColumn(
         "session_number", (F.coalesce("__kept_n", F.lit(0)) + F.col("__local_number")).cast("bigint")
     ).drop("__kept_n", "__local_number")
-    new_sessions = rollup_sessions(renumbered)
-    new_sessions = blend_users(new_sessions, stitch_identities(base_events))
+    new_sessions = blend_users(rollup_sessions(renumbered), stitch_identities(histories))
     kept_per_user = kept.groupBy("blended_user_id").agg(F.count(F.lit(1)).alias("__kept_u"))
     ranked = ordered_neighbours(
         new_sessions, ["blended_user_id"], "session_start_ts", ["session_id"], bucket_seconds=86400, seq="__rank", prev=None
