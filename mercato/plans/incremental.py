@@ -1,18 +1,11 @@
-"""Incremental refresh jobs and an audited build of the clickstream tables."""
+"""Incremental refresh jobs of the stored sessions and events."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import attribution as attr
 from mercato.operators import incremental as inc
 from mercato.plans.clickstream import clickstream
-from mercato.session import ensure_checkpoint_dir
-from mercato.sources.sinks import append_audit, audit_rows, publish
 
 
 def refresh_sessions(spark: SparkSession, data_dir: str, stored_sessions: DataFrame, lookback_hours: float = 3) -> DataFrame:
@@ -23,36 +16,3 @@ def refresh_sessions(spark: SparkSession, data_dir: str, stored_sessions: DataFr
 def resessionize_events(spark: SparkSession, data_dir: str, stored_events: DataFrame, lookback_hours: float = 3) -> DataFrame:
     """The stored events with active visitors' histories recomputed from the current feeds."""
     return inc.resessionize_active_visitors(stored_events, clickstream(spark, data_dir).base_events, lookback_hours)
-
-
-def build_clickstream(spark: SparkSession, data_dir: str, out_dir: str, audit_path: str) -> DataFrame:
-    """Publish events, identities, sessions and attribution under ``out_dir`` and append audit rows.
-
-    Returns this run's audit rows. The events table is published first and
-    the later tables read it back, so the deduplication runs once.
-    """
-    load_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    cs = clickstream(spark, data_dir)
-    done = []
-    events_path = os.path.join(out_dir, "web_events_fact")
-    done.append(publish(cs.events_fact, "web_events_fact", events_path))
-    done.append(publish(cs.identities, "user_stitching", os.path.join(out_dir, "user_stitching")))
-    sessions_path = os.path.join(out_dir, "web_sessions_fact")
-    done.append(publish(cs.sessions, "web_sessions_fact", sessions_path))
-    sessions = spark.read.parquet(sessions_path)
-    paths = attr.conversion_paths(sessions, attr.first_conversions(cs.blended_events))
-    done.append(publish(paths.select(*attr.ATTRIBUTION_FACT_COLUMNS), "attribution_fact", os.path.join(out_dir, "attribution_fact")))
-    audit = audit_rows(spark, done, load_ts)
-    append_audit(audit, audit_path)
-    return audit
-
-
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and publish the clickstream tables into a fresh run folder and return the run's audit rows.
-
-    The run folder is a new subfolder of the session's checkpoint folder
-    (a shared location on a cluster); the audit table sits beside the runs.
-    """
-    base = os.path.join(ensure_checkpoint_dir(spark), "clickstream_builds")
-    run = os.path.join(base, f"run-{uuid.uuid4().hex}")
-    return build_clickstream(spark, data_dir, run, os.path.join(base, "audit"))
