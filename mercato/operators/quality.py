@@ -178,6 +178,19 @@ def run_checks(checks: Iterable[Check]) -> DataFrame:
     return out.withColumn("status", status)
 
 
+def offending_rows(checks: Iterable[Check]) -> DataFrame:
+    """The rows behind every failing check, as JSON text beside the check's name."""
+    out = None
+    for c in checks:
+        rows = c.offending.select(
+            F.lit(c.name).alias("check_name"), F.to_json(F.struct(*c.offending.columns)).alias("offending_row")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        raise ValueError("offending_rows needs at least one check")
+    return out
+
+
 # ---------------------------------------------------------------- freshness
 
 

@@ -50,6 +50,11 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.run_checks(warehouse_checks(spark, data_dir))
 
 
+def failed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that fail the declared tests, for whoever mends them."""
+    return q.offending_rows(warehouse_checks(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Age of each replicated source's newest load, warning after one day."""
     feeds = Feeds(spark, data_dir)
