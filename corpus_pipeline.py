@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces with their places in training sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_definition())
+    """Every document's pieces and their token ids, with their places in training sequences of 2048 tokens."""
+    return pack_documents(docs, tokenizer_definition(), keep_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

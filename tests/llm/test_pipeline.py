@@ -33,3 +33,4 @@ def test_stages_take_effect(spark, tmp_path):
     assert "someone@" not in kept[3].where("doc_id = 300").first()["text"]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == originals
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed.collect())
