@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.llm.mixing import mix_documents
+from mercato.llm.mixing import in_mix_order, mix_documents
 from mercato.llm.near_duplicates import drop_near_duplicates
 from mercato.llm.packing import pack_documents
 from mercato.llm.personal_data import mask_personal_data
@@ -41,8 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces and their token ids, with their places in training sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_definition(), keep_ids=True)
+    """Every document's pieces and their token ids, in training sequences of 2048 tokens that follow the source mix.
+
+    Stored rows have no order, so the mix is worked out again from the documents.
+    """
+    return pack_documents(in_mix_order(docs.select("doc_id", "source", "text")), tokenizer_definition(), keep_ids=True, order="place")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -112,9 +112,15 @@ def with_positions(placed: DataFrame) -> DataFrame:
     return placed.join(starts, "slot").withColumn("position", F.col("m_start") + F.col("block_place")).drop("m_start")
 
 
+def in_mix_order(docs: DataFrame, weights: dict[str | None, int] | None = None) -> DataFrame:
+    """All rows with ``place``, a whole number of their own that grows along the mix but may leave gaps."""
+    placed = scheduled(docs, target_weights(docs) if weights is None else weights)
+    place = F.col("slot") * BLOCK_DOCUMENTS + F.col("block_place")
+    return placed.select(*docs.columns, place.alias("place"))
+
+
 def mix_documents(docs: DataFrame, weights: dict[str | None, int] | None = None) -> DataFrame:
     """All documents in the order of the mix, with their columns as they were."""
     # The whole row travels as one column, so no name of its columns can clash.
     rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
-    placed = scheduled(rows, target_weights(docs) if weights is None else weights)
-    return placed.orderBy("slot", "block_place").select("row.*")
+    return in_mix_order(rows, weights).orderBy("place").select("row.*")

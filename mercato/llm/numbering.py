@@ -15,14 +15,24 @@ def chunk_of(rows: DataFrame, ids: list[str]) -> Column:
     return F.pmod(F.xxhash64(*ids), F.lit(chunks)).cast("int")
 
 
-def number_within(rows: DataFrame, group: str, ids: list[str], name: str) -> DataFrame:
+def stretch_of(rows: DataFrame, share: Column) -> Column:
+    """A chunk number that grows with ``share``, which runs from 0 to 1 over the rows.
+
+    There are several chunks for each shuffle partition, so denser stretches spread out.
+    """
+    chunks = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.floor(share * chunks).cast("int")
+
+
+def number_within(rows: DataFrame, group: str, ids: list[str], name: str, chunk_by: Column | None = None) -> DataFrame:
     """Add ``name``: a number from 0 without gaps within each ``group`` (no nulls), ordered by chunk and ids.
 
     A group may hold most of all rows. Its rows are numbered in chunks, each
-    starting where the chunks before it end, so no task holds a whole group.
+    starting where the chunks before it end, so no task holds a whole group. With a
+    ``chunk_by`` that never falls along the ids, the numbers follow the ids alone.
     """
     chunk, first, count = f"{name}__chunk", f"{name}__first", f"{name}__count"
-    dealt = rows.withColumn(chunk, chunk_of(rows, ids))
+    dealt = rows.withColumn(chunk, chunk_of(rows, ids) if chunk_by is None else chunk_by)
     before = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(group, chunk)

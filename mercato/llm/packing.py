@@ -7,6 +7,11 @@ equal sequences as single entries. Each piece then takes the planned slot of its
 among the pieces of its length. The plan's size depends on the sequence length, not on
 the number of documents.
 
+Documents may come in an order, such as that of a source mix. Each kind of sequence in the
+plan is then spread evenly over the corpus, and the pieces of each length take their slots in
+order. So the pieces of a sequence come from about the same part of the order, and sequences
+are numbered by the earliest document they hold.
+
 Defined cases: a null text is an empty one, which has the end id alone. Repeated rows
 are packed as often as they occur.
 """
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mercato.llm.numbering import number_within
+from mercato.llm.numbering import number_within, stretch_of
 from mercato.llm.words import plain
 
 END = b"\0\0\0\0"
@@ -93,10 +98,11 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
     return _encoders[key]
 
 
-def tokenized_pieces(docs: DataFrame, definition: str, capacity: int, keep_ids: bool) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, definition: str, capacity: int, keep_ids: bool, order: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
     ``definition`` is the tokenizer's JSON text. ``ids`` holds little-endian 32-bit integers.
+    With ``order``, a column of the documents, its value comes as ``place``.
     """
     shared: Broadcast[str] = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -104,19 +110,21 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int, keep_ids:
         encode = _encoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), plain(batch["text"]), strict=True):
+            columns = (batch[c].to_pylist() for c in ("doc_id", "place"))
+            for doc, place, text in zip(*columns, plain(batch["text"]), strict=True):
                 ids = encode(text.as_py()) + END
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
-            kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None, place))
+            kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary(), "place": pa.int64()}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], names=list(kinds)
             )
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
-    return pieces if keep_ids else pieces.drop("ids")
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, place long"
+    place = F.lit(None) if order is None else F.col(order)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text", place.cast("long").alias("place")).mapInArrow(cut, schema)
+    return pieces.drop(*[] if keep_ids else ["ids"], *["place"] if order is None else [])
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -161,16 +169,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
     return slots
 
 
-def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
-    """The pieces of ``tokenized_pieces`` with ``sequence_id`` and ``offset``, their place in the packed sequences."""
-    spark = docs.sparkSession
-    pieces = tokenized_pieces(docs, definition, capacity, keep_ids).checkpoint()
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = spark.createDataFrame(
-        plan_sequences(histogram, capacity),
-        "length long, first_rank long, last_rank long, each long, first_sequence long, part_offset long",
-    )
-    ranked = number_within(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank")
+def _planned(ranked: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows of ``length`` and ``rank`` with ``sequence_id``, ``offset`` and ``share``, the sequence's place among its kind."""
     place = F.col("rank") - F.col("first_rank")
     # The plan is bounded by the sequence length, so every task can hold it.
     return (
@@ -178,5 +178,43 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, keep_
         .where("rank BETWEEN first_rank AND last_rank")
         .withColumn("sequence_id", (F.col("first_sequence") + F.floor(place / F.col("each"))).cast("long"))
         .withColumn("offset", (F.col("part_offset") + place % F.col("each") * F.col("length")).cast("long"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .withColumn("share", (F.floor(place / F.col("each")) + 0.5) * F.col("each") / (F.col("last_rank") - F.col("first_rank") + 1))
+        .select(*ranked.columns, "sequence_id", "offset", "share")
+    )
+
+
+def _planned_in_order(pieces: DataFrame, plan: DataFrame, last: int) -> DataFrame:
+    """``sequence_id`` and ``offset`` for each ``place`` and ``piece``; ``last`` is the greatest place."""
+    along = lambda c: stretch_of(pieces, F.col(c) / (last + 1))
+    keys = pieces.select("length", "place", "piece")
+    ranked = number_within(keys, "length", ["place", "piece"], "rank", along("place")).checkpoint()
+    slots = _planned(ranked.select("length", "rank"), plan).drop("rank")
+    spread = number_within(slots, "length", ["share", "sequence_id", "offset"], "rank", stretch_of(pieces, F.col("share")))
+    filled = ranked.join(spread.drop("share"), ["length", "rank"]).drop("length", "rank").checkpoint()
+    earliest = filled.groupBy("sequence_id").agg(F.min(F.struct("place", "piece")).alias("held"))
+    earliest = earliest.select("sequence_id", "held.*", F.lit(0).alias("corpus"))
+    numbers = number_within(earliest, "corpus", ["place", "piece"], "number", along("place")).select("sequence_id", "number")
+    return filled.join(numbers, "sequence_id").select("place", "piece", F.col("number").alias("sequence_id"), "offset")
+
+
+def pack_documents(
+    docs: DataFrame, definition: str, capacity: int = 2048, keep_ids: bool = False, order: str | None = None
+) -> DataFrame:
+    """The pieces of ``tokenized_pieces`` with ``sequence_id`` and ``offset``, their place in the packed sequences.
+
+    ``order`` names a column with a different whole number from 0 for each row, which the sequences follow.
+    """
+    spark = docs.sparkSession
+    pieces = tokenized_pieces(docs, definition, capacity, keep_ids, order).checkpoint()
+    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    plan = spark.createDataFrame(
+        plan_sequences(histogram, capacity),
+        "length long, first_rank long, last_rank long, each long, first_sequence long, part_offset long",
+    )
+    if order is None:
+        ranked = number_within(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank")
+        return _planned(ranked, plan).select(*pieces.columns, "sequence_id", "offset")
+    last = pieces.agg(F.max("place")).first()[0] or 0
+    return pieces.join(_planned_in_order(pieces, plan, last), ["place", "piece"]).select(
+        *[c for c in pieces.columns if c != "place"], "sequence_id", "offset"
     )

@@ -7,8 +7,10 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mercato.llm.mixing import scheduled
 from mercato.llm.packing import pack_documents, plan_sequences
 
 SCHEMA = "doc_id long, text string"
@@ -85,3 +87,29 @@ def test_hot_length_and_empty_table(spark):
     assert len(got) == 1000 and len({(r["sequence_id"], r["offset"]) for r in got}) == 1000
     assert len({r["sequence_id"] for r in got}) == 250
     assert pack_documents(spark.createDataFrame([], SCHEMA), text).count() == 0
+
+
+def test_sequences_follow_the_order_of_the_mix(spark):
+    """A source with a third of all rows has its target share in every stretch, until another source runs out."""
+    rng = random.Random(6)
+    sources = ["big"] * 2000 + [f"s{i % 8}" for i in range(4000)]
+    rows = [(i, " ".join(["word"] * rng.randrange(1, 90)), s) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", source string")
+    weights = {"big": 200, **{f"s{i}": 100 for i in range(8)}}
+    mixed = scheduled(docs, weights, block_documents=10).withColumn("place", F.expr("slot * 10 + block_place"))
+    packed = pack_documents(mixed, definition("word_bpe_49k.json"), 64, keep_ids=True, order="place").collect()
+    assert {r["doc_id"] for r in packed} == set(range(len(rows)))
+    assert len({(r["sequence_id"], r["offset"]) for r in packed}) == len(packed)
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
+    tokens: dict[int, list[int]] = {}
+    for r in packed:
+        held = tokens.setdefault(r["sequence_id"], [0, 0])
+        held[sources[r["doc_id"]] == "big"] += r["length"]
+    assert sorted(tokens) == list(range(len(tokens))) and all(sum(t) <= 64 for t in tokens.values())
+    # The eight sources last for 5000 documents of the mix, about five sixths of all.
+    stretch = len(tokens) // 8
+    for at in range(0, 6 * stretch, stretch):
+        other, big = (sum(tokens[k][i] for k in range(at, at + stretch)) for i in (0, 1))
+        assert abs(big / (big + other) - 0.2) < 0.06
+    late = [tokens[k] for k in range(len(tokens) - stretch // 2, len(tokens))]
+    assert sum(t[1] for t in late) > 0.8 * sum(map(sum, late))
