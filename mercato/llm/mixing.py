@@ -7,8 +7,11 @@ source is less than one block from its share. With whole-number weights the sche
 repeats, so one period of it serves any number of documents.
 
 All documents stay. Once a source has run out its slots close up, and the others go on
-in proportion. Defined cases: a null source counts as an empty name; sources beyond the
-listed ones form a pool with a weight of its own.
+in proportion. Sources too small or too many for slots of their own form a pool, which has
+the sum of their weights. Within it, document r of a source with weight w is due between r / w
+and (r + 1) / w, at a point of that span that differs by source. In the order of these times
+each member is within a document of its share. Defined case: a null source counts as an
+empty name.
 """
 
 from __future__ import annotations
@@ -18,26 +21,41 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.numbering import number_within
+from mercato.llm.numbering import number_within, stretch_of
 
 #: Slots in a period, the sum of all weights.
 PERIOD = 1000
 BLOCK_DOCUMENTS = 100
+#: A source's weight is this power of its documents. Below 1 it raises small sources.
+EXPONENT = 0.5
+#: Sources that would have fewer slots are pooled once there is a pool: whole slots would miss their shares.
+LEAST_SLOTS = 10
 
 
-def target_weights(docs: DataFrame, exponent: float = 0.5, named: int = 200) -> dict[str | None, int]:
+def _sizes(docs: DataFrame, exponent: float) -> DataFrame:
+    """One row per source with its documents (``m_count``) and weight (``m_power``)."""
+    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("m_source")).agg(F.count(F.lit(1)).alias("m_count"))
+    return sizes.withColumn("m_power", F.pow("m_count", F.lit(float(exponent))))
+
+
+def target_weights(docs: DataFrame, exponent: float = EXPONENT, named: int = 200) -> dict[str | None, int]:
     """Weights that sum to ``PERIOD``, in proportion to a power of each source's documents.
 
-    An exponent below 1 raises small sources. The largest ``named`` sources have their
-    own weight; all others share the weight of the key None.
+    Up to ``named`` sources all have their own weight. If there are more, the largest have,
+    and all others share the weight of the key None, the sum of theirs.
     """
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
-    largest = {r["source"]: r["count"] for r in sizes.orderBy(F.desc("count"), "source").limit(named).collect()}
-    rest = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(largest.values())
-    power = {k: n**exponent for k, n in ({**largest, None: rest} if rest else largest).items()}
-    spare = PERIOD - len(power)  # each has one slot at least
+    sizes = _sizes(docs, exponent)
+    largest = sizes.orderBy(F.desc("m_count"), "m_source").limit(named + 1).collect()
+    power = {r["m_source"]: r["m_power"] for r in largest}
+    if len(largest) > named:
+        total = sizes.agg(F.sum("m_power")).first()[0]
+        power = {r["m_source"]: r["m_power"] for r in largest[:named] if PERIOD * r["m_power"] >= LEAST_SLOTS * total}
+        power[None] = total - sum(power.values())
+    # Each has one slot at least. Beside a pool only the pool itself could have less.
+    given = 0 if None in power else 1
+    spare = PERIOD - given * len(power)
     exact = {k: spare * p / sum(power.values()) for k, p in power.items()}
-    weights = {k: 1 + int(x) for k, x in exact.items()}
+    weights = {k: max(1, given + int(x)) for k, x in exact.items()}
     for k in sorted(exact, key=lambda k: int(exact[k]) - exact[k])[: PERIOD - sum(weights.values())]:
         weights[k] += 1
     return weights
@@ -63,8 +81,27 @@ def schedule(weights: dict[str | None, int]) -> list[tuple[str | None, int, int,
     return slots
 
 
-def scheduled(docs: DataFrame, weights: dict[str | None, int], block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """All rows with ``block`` (of its source), ``release``, ``deadline``, ``slot`` and ``block_place``."""
+def _numbered_pool(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows of the pool's sources with ``m_rank``, numbered so that each source keeps to its share."""
+    sizes = sizes.join(members.select("m_source").distinct(), "m_source", "left_semi")
+    last = sizes.agg(F.max(F.col("m_count") / F.col("m_power"))).first()[0] or 1.0
+    phase = F.pmod(F.xxhash64("m_source"), F.lit(1 << 20)) / (1 << 20)
+    timed = (
+        number_within(members, "m_source", ["doc_id"], "m_turn")
+        .join(sizes, "m_source")
+        .withColumn("m_due", (F.col("m_turn") + phase) / F.col("m_power"))
+    )
+    numbered = number_within(timed, "m_pool", ["m_due", "m_source", "m_turn"], "m_rank", stretch_of(timed, F.col("m_due") / last))
+    return numbered.drop("m_turn", "m_count", "m_power", "m_due")
+
+
+def scheduled(
+    docs: DataFrame, weights: dict[str | None, int], block_documents: int = BLOCK_DOCUMENTS, exponent: float = EXPONENT
+) -> DataFrame:
+    """All rows with ``block`` (of its source), ``release``, ``deadline``, ``slot`` and ``block_place``.
+
+    Sources without an entry in ``weights`` share that of None, by the ``exponent`` of their documents.
+    """
     if not weights:
         kinds = {"block": "long", "release": "long", "deadline": "long", "slot": "long", "block_place": "long"}
         return docs.withColumns({k: F.lit(None).cast(v) for k, v in kinds.items()})
@@ -81,12 +118,18 @@ def scheduled(docs: DataFrame, weights: dict[str | None, int], block_documents:
         .withColumn("m_pool", F.coalesce("m_named", F.lit(pools.get(None, 0))))
         .drop("m_name", "m_named")
     )
+    if None in weights:
+        pool = F.col("m_pool") == pools[None]
+        members = pooled.where(pool).withColumn("m_source", F.coalesce("source", F.lit("")))
+        own = number_within(pooled.where(~pool), "m_pool", ["doc_id", "source"], "m_rank")
+        ranked = own.unionByName(_numbered_pool(members, _sizes(docs, exponent)).drop("m_source"))
+    else:
+        ranked = number_within(pooled, "m_pool", ["doc_id", "source"], "m_rank")
     weight = F.get(F.array(*[F.lit(w).cast("long") for w in weights.values()]), F.col("m_pool"))
     block = F.expr(f"m_rank DIV {block_documents}")
     round_ = F.floor(F.col("block") / weight)
     return (
-        number_within(pooled, "m_pool", ["doc_id", "source"], "m_rank")
-        .withColumn("block", block)
+        ranked.withColumn("block", block)
         .withColumn("m_turn", F.col("block") % weight)
         .withColumn("m_round", round_)
         .join(F.broadcast(plan), ["m_pool", "m_turn"])
