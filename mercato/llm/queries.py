@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import (
+    language_id,
     language_model,
     mixing,
     near_duplicates,
@@ -120,3 +121,10 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; one in four is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 4 == 2
+    found = language_id.predict_language(_table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
