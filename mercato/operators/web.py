@@ -95,6 +95,11 @@ def conform_track_events(tracks: DataFrame) -> DataFrame:
     )
 
 
+def conformed_calls(pages: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Both feeds as events, every load of a message included."""
+    return conform_page_events(pages).unionByName(conform_track_events(tracks))
+
+
 def latest_messages(events: DataFrame) -> DataFrame:
     """One row per (feed, message id): the load with the greatest ``loaded_at``.
 
@@ -134,8 +139,7 @@ def map_event_types(events: DataFrame, mapping: DataFrame | None) -> DataFrame:
 
 def web_events(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     """The deduplicated, enriched union of page and track calls (not yet sessionized)."""
-    unioned = conform_page_events(pages).unionByName(conform_track_events(tracks))
-    return enrich_events(latest_messages(unioned))
+    return enrich_events(latest_messages(conformed_calls(pages, tracks)))
 
 
 def sessionize_events(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
