@@ -17,6 +17,7 @@ spans; without candidates, or if the labelers never vote, no spans are added.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -43,27 +44,47 @@ PRIVATE_FIELDS = ["token", "key", "apikey", "api_key", "secret", "password", "pa
 PLAIN_FIELDS = ["page", "version", "isbn", "issn", "doi", "figure", "table", "chapter", "section", "line", "year", "commit"]
 
 CONTEXT = 24
+#: Matches of one text that are placed together.
+RUN = 128
 LABELERS = 5
 #: The number of values of each feature.
 FEATURES = {"token": 2, "length": 9, "digits": 5, "before": 5, "after": 4}
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where lambdas inside refer to it for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in runs of ``RUN`` elements, so that work on all elements needs no pass over the array for each."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / RUN).cast("int")), lambda i: F.slice(items, i * RUN + 1, RUN))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as structs of start, end, value and the text between them and their neighbours."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,left:string,right:string>>").alias("found"))
+    found = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 
-    def place(gaps: Column, values: Column) -> Column:
+    def place(block: Column, at: Column) -> Column:
         def add(a: Column, p: Column) -> Column:
             begin = a["at"] + F.length(p["left"])
             end = begin + F.length(p["value"])
             one = F.struct(begin.alias("start"), end.alias("end"), p["value"].alias("value"), p["left"].alias("left"), p["right"].alias("right"))
             return F.struct(end.alias("at"), F.concat(a["found"], F.array(one)).alias("found"))
 
-        parts = F.transform(values, lambda v, i: F.struct(F.get(gaps, i).alias("left"), v.alias("value"), F.get(gaps, i + 1).alias("right")))
-        return F.aggregate(parts, start, add, lambda a: a["found"])
+        return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(found).alias("found")), add, lambda a: a["found"])
+
+    def place_all(blocks: Column) -> Column:
+        width = lambda block: F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["left"]) + F.length(p["value"]))
+        first = F.array(F.lit(0))
+        starts = F.aggregate(blocks, first, lambda a, block: F.concat(a, F.array(F.element_at(a, -1) + width(block))))
+        return _once(starts, lambda s: F.flatten(F.transform(blocks, lambda block, i: place(block, F.get(s, i)))))
 
-    both = F.array(F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")))
-    return F.get(F.transform(both, lambda b: place(b["gaps"], b["values"])), F.lit(0))
+    both = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
+    beside = lambda b: F.transform(
+        b["values"], lambda v, i: F.struct(F.get(b["gaps"], i).alias("left"), v.alias("value"), F.get(b["gaps"], i + 1).alias("right"))
+    )
+    return _once(_once(_once(both, beside), _blocks), place_all)
 
 
 def _digits(value: Column) -> Column:
@@ -129,9 +150,20 @@ def _judged(m: Column) -> Column:
 def with_candidates(docs: DataFrame) -> DataFrame:
     """Add ``p_base``, the pattern spans, and ``p_more``, the judged candidates that meet none of them."""
     text = F.coalesce("text", F.lit(""))
-    free = lambda c: ~F.exists("p_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    more = F.when(text.rlike("[0-9]"), F.transform(F.filter(_matches(text, CANDIDATE), free), _judged))
-    return docs.withColumn("p_base", _base(text)).withColumn("p_more", more)
+    meets = lambda s, c: (s["start"] < c["end"]) & (c["start"] < s["end"])
+
+    def reach(block: Column) -> Column:
+        return F.struct(F.array_min(F.transform(block, lambda b: b["start"])).alias("start"), F.array_max(F.transform(block, lambda b: b["end"])).alias("end"), block.alias("spans"))
+
+    def more(blocks: Column) -> Column:
+        free = lambda c: ~F.exists(blocks, lambda block: meets(block, c) & F.exists(block["spans"], lambda b: meets(b, c)))
+        return F.transform(F.filter(_matches(text, CANDIDATE), free), _judged)
+
+    def both(base: Column) -> Column:
+        runs = F.transform(F.filter(_blocks(base), lambda block: F.size(block) > 0), reach)
+        return F.struct(base.alias("base"), F.when(text.rlike("[0-9]"), _once(runs, more)).alias("more"))
+
+    return docs.withColumn("p_both", _once(_base(text), both)).select(*docs.columns, F.col("p_both.base").alias("p_base"), F.col("p_both.more").alias("p_more"))
 
 
 @dataclass(frozen=True)

@@ -75,3 +75,13 @@ def test_reliable_labelers_outvote_noise():
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_with_many_matches(spark):
+    """Ten thousand numbers in one text take about as long for each as a few do."""
+    phones = [f"+1 (555) 010-{i:04d}" for i in range(10_000)]
+    text = " or ".join(phones)
+    docs = spark.createDataFrame([(1, text)], SCHEMA)
+    row = find_personal_data(docs).first()
+    assert [tuple(s) for s in row["base_spans"]] == expected(text) and len(row["base_spans"]) == 10_000
+    assert mask_personal_data(docs).first()["text"] == " or ".join(["<phone>"] * 10_000)
