@@ -87,7 +87,6 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         words = WordIds(tokenizer)
         sample = " Some words,  with\nwhite\tspace 12 "
         if words._encoded(sample) == b"".join(words._encoded(w) for w in sample.split()):
