@@ -46,6 +46,8 @@ def local_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Recording the Python line of each column expression takes most of the time that plans need to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
