@@ -29,7 +29,7 @@ BASKET_ITEM = T.StructType(
     ]
 )
 
-_ORDER_EVENT_COLUMNS = [
+ORDER_EVENT_COLUMNS = [
     "id",
     "uuid_ts",
     "event",
@@ -51,8 +51,13 @@ def order_events(tracks: DataFrame) -> DataFrame:
     Messages are reduced to their latest load before filtering by event, so a
     reload that changes a message's event name is honoured.
     """
-    latest = latest_row(tracks.select(*_ORDER_EVENT_COLUMNS), ["id"], ["uuid_ts"])
-    return latest.filter(F.col("event").isin(COMPLETED, REFUNDED, DELETED))
+    latest = latest_row(tracks.select(*ORDER_EVENT_COLUMNS), ["id"], ["uuid_ts"])
+    return checkout_messages(latest)
+
+
+def checkout_messages(messages: DataFrame) -> DataFrame:
+    """The completions, refunds and deletions among messages that occur once each."""
+    return messages.filter(F.col("event").isin(COMPLETED, REFUNDED, DELETED))
 
 
 def valid_basket(products: Column) -> Column:
@@ -76,10 +81,12 @@ def orders_from_events(events: DataFrame) -> DataFrame:
 
     ``events`` is ``order_events``. The kept completion is the earliest by
     ``(original_timestamp, id)`` with an unknown time after every known one;
-    refunds are summed and the latest refund time kept.
+    refunds are summed and the latest refund time kept. A completion without an order id
+    is an order of its own, which no refund or deletion can refer to.
     """
     completed = events.filter((F.col("event") == COMPLETED) & valid_basket(F.col("products")))
-    first = completed.groupBy("order_id").agg(
+    alone = F.when(F.col("order_id").isNull(), F.col("id")).alias("__alone")
+    first = completed.groupBy("order_id", alone).agg(
         F.min(
             F.struct(
                 F.col("original_timestamp").isNull().alias("__unknown_time"),

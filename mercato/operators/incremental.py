@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.keys import hash_key
 from mercato.functions.skew import splittable
-from mercato.operators.sequencing import gap_sessions, ordered_neighbours
+from mercato.operators.sequencing import ordered_neighbours
 from mercato.operators.web import blend_users, rollup_sessions, sessionize_events, stitch_identities
 
 
@@ -24,13 +25,13 @@ def _cutoff(stored: DataFrame, column: str, lookback_hours: float) -> DataFrame:
 
 
 def active_visitors(events: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Visitors with an event at or after the cutoff: the first such event's time, and the cutoff."""
+    """Visitors with an event at or after the cutoff, and the cutoff."""
     return (
         events.filter(F.col("visitor_id").isNotNull())
         .crossJoin(F.broadcast(cutoff))
         .filter(F.col("event_ts") >= F.col("__cutoff"))
         .groupBy("visitor_id")
-        .agg(F.min("event_ts").alias("__first"), F.first("__cutoff").alias("__cutoff"))
+        .agg(F.first("__cutoff").alias("__cutoff"))
     )
 
 
@@ -58,44 +59,36 @@ def refresh_recent_sessions(
 ) -> DataFrame:
     """Rebuild the sessions of recently active visitors and continue session numbering.
 
-    A visitor is active with an event at or after the cutoff. Its stored sessions
-    are replaced if they end at or after the cutoff, or if its first event since
-    then continues them. The new sessions come from all its events since the
-    earliest replaced start, or since the cutoff if that is earlier: a session
-    across the cutoff is rebuilt whole, and no event from the cutoff on is lost.
-    Late events before that point are ignored, even just before a new session.
-    Session numbers continue from the visitor's kept sessions, user session
-    numbers from the user's kept sessions.
+    A visitor is active with an event at or after the cutoff. Of the sessions that all its
+    events give, those that end at or after the cutoff are new; each is whole, with its events
+    before the cutoff. They replace the visitor's stored sessions from the first new one's
+    start on. All other stored sessions stay, so late events outside new sessions are ignored.
+    Session numbers continue from the visitor's kept sessions, user session numbers from the
+    user's kept sessions.
     """
-    active = active_visitors(base_events, _cutoff(stored_sessions, "session_start_ts", lookback_hours))
-    continued = F.unix_seconds("session_end_ts") + gap_seconds >= F.unix_seconds("__first")
-    stored = stored_sessions.join(splittable(active, "visitor_id"), on="visitor_id", how="left").withColumn(
-        "__replaced", F.coalesce((F.col("session_end_ts") >= F.col("__cutoff")) | continued, F.lit(False))
-    )
-    kept = stored.filter(~F.col("__replaced"))
-    starts = stored.filter("__replaced").groupBy("visitor_id").agg(F.min("session_start_ts").alias("__start"))
-    since = active.join(starts, on="visitor_id", how="left").select("visitor_id", F.least("__start", "__cutoff").alias("__from"))
-    histories = base_events.join(splittable(since, "visitor_id"), on="visitor_id")
-    renumbered = gap_sessions(
-        histories.filter(F.col("event_ts") >= F.col("__from")).drop("__from"),
-        ["visitor_id"],
-        "event_ts",
-        ["event_id", "event_source"],
-        gap_seconds=gap_seconds,
-        bucket_seconds=bucket_seconds,
-        number="__local_number",
-        next_gap="__next_gap",
-    ).drop("__next_gap")
-    kept_per_visitor = kept.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__kept_n"))
-    renumbered = renumbered.join(splittable(kept_per_visitor, "visitor_id"), on="visitor_id", how="left").withColumn(
-        "session_number", (F.coalesce("__kept_n", F.lit(0)) + F.col("__local_number")).cast("bigint")
-    ).drop("__kept_n", "__local_number")
-    new_sessions = blend_users(rollup_sessions(renumbered), stitch_identities(histories))
+    cutoff = _cutoff(stored_sessions, "session_start_ts", lookback_hours)
+    active = active_visitors(base_events, cutoff)
+    histories = base_events.join(splittable(active, "visitor_id"), on="visitor_id", how="left_semi")
+    current = rollup_sessions(sessionize_events(histories, gap_seconds, bucket_seconds))
+    recent = current.join(splittable(active, "visitor_id"), on="visitor_id").filter(F.col("session_end_ts") >= F.col("__cutoff"))
+    since = recent.groupBy("visitor_id").agg(F.min("session_start_ts").alias("__since"), F.min("session_number").alias("__first"))
+    stored = stored_sessions.join(splittable(since, "visitor_id"), on="visitor_id", how="left")
+    kept = stored.filter(F.col("__since").isNull() | (F.col("session_end_ts") < F.col("__since")))
+    before = since.join(kept.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__kept_n")), on="visitor_id", how="left")
+    number = F.coalesce("__kept_n", F.lit(0)) + F.col("session_number") - F.col("__first") + 1
+    recent = recent.join(splittable(before, "visitor_id"), on="visitor_id").withColumn("session_number", number)
+    recent = recent.withColumn("session_id", hash_key("visitor_id", "session_number"))
     kept_per_user = kept.groupBy("blended_user_id").agg(F.count(F.lit(1)).alias("__kept_u"))
     ranked = ordered_neighbours(
-        new_sessions, ["blended_user_id"], "session_start_ts", ["session_id"], bucket_seconds=86400, seq="__rank", prev=None
+        blend_users(recent, stitch_identities(histories)),
+        ["blended_user_id"],
+        "session_start_ts",
+        ["session_id"],
+        bucket_seconds=86400,
+        seq="__rank",
+        prev=None,
     )
-    ranked = ranked.join(kept_per_user, on="blended_user_id", how="left").withColumn(
+    ranked = ranked.join(splittable(kept_per_user, "blended_user_id"), on="blended_user_id", how="left").withColumn(
         "user_session_number", (F.coalesce("__kept_u", F.lit(0)) + F.col("__rank")).cast("bigint")
     )
     cols = ["session_id", "visitor_id", "blended_user_id", "session_start_ts", "session_end_ts", "events", "user_session_number"]

@@ -16,7 +16,7 @@ from mercato.functions.keys import hash_key
 from mercato.functions.web import device_category, query_param, strip_www, url_host
 from mercato.functions.skew import splittable
 from mercato.operators.sequencing import gap_sessions, ordered_neighbours
-from mercato.sources.versions import latest_row
+from mercato.sources.versions import latest_row, union_sources
 
 UTM_FIELDS = ["utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term"]
 
@@ -60,7 +60,6 @@ def _utm_raw() -> list[Column]:
 def conform_page_events(pages: DataFrame) -> DataFrame:
     """Page calls as events of type 'Page View' with the page title as details."""
     return pages.select(
-        F.lit("page").alias("event_source"),
         F.col("id").alias("event_id"),
         F.lit("Page View").alias("event_type"),
         F.col("received_at").alias("event_ts"),
@@ -79,7 +78,6 @@ def conform_page_events(pages: DataFrame) -> DataFrame:
 def conform_track_events(tracks: DataFrame) -> DataFrame:
     """Track calls as events typed by their event name, with the event text as details."""
     return tracks.select(
-        F.lit("track").alias("event_source"),
         F.col("id").alias("event_id"),
         F.col("event").alias("event_type"),
         F.col("received_at").alias("event_ts"),
@@ -97,7 +95,7 @@ def conform_track_events(tracks: DataFrame) -> DataFrame:
 
 def conformed_calls(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     """Both feeds as events, every load of a message included."""
-    return conform_page_events(pages).unionByName(conform_track_events(tracks))
+    return union_sources({"page": conform_page_events(pages), "track": conform_track_events(tracks)}, "event_source")
 
 
 def latest_messages(events: DataFrame) -> DataFrame:
@@ -124,11 +122,11 @@ def map_event_types(events: DataFrame, mapping: DataFrame | None) -> DataFrame:
     """Optionally rename event types through a ``(event_type_original, event_type_mapped)`` lookup.
 
     Matching is exact; unmapped types are kept, and the original stays in
-    ``event_type_original``. The lookup is configuration-sized and broadcast.
+    ``event_type_original``. Where a type is listed twice, the first name in order counts.
     """
     if mapping is None:
         return events
-    lk = F.broadcast(mapping.select("event_type_original", "event_type_mapped").dropDuplicates(["event_type_original"]))
+    lk = mapping.groupBy("event_type_original").agg(F.min("event_type_mapped").alias("event_type_mapped"))
     joined = events.withColumn("event_type_original", F.col("event_type")).join(
         lk, on="event_type_original", how="left"
     )

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import acquisition
 from mercato.operators import attribution as attr
 from mercato.operators.web import Clickstream
-from mercato.sources.readers import Feeds
+from mercato.sources.readers import Feeds, load_lookup, packaged_lookup
 
 
 def clickstream(spark: SparkSession, data_dir: str, **options) -> Clickstream:
@@ -48,3 +49,20 @@ def attribution_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution credits summed per session day and landing ad."""
     ads = Feeds(spark, data_dir).ad_loads
     return attr.attribution_by_ad(conversion_paths(spark, data_dir), ads)
+
+
+def acquisition_report(spark: SparkSession, data_dir: str, hosts_csv: str | None = None, event_types_csv: str | None = None) -> DataFrame:
+    """Monthly traffic, baskets and orders by channel and referring site.
+
+    The CSV files name referring hosts (``host, medium, source``) and other spellings of event types
+    (``event_type_original, event_type_mapped``); the library has its own for both.
+    """
+    lookups = {
+        "referring_hosts": (hosts_csv, "host string, medium string, source string"),
+        "event_types": (event_types_csv, "event_type_original string, event_type_mapped string"),
+    }
+    hosts, types = (
+        load_lookup(spark, path, schema) if path else packaged_lookup(spark, name, schema) for name, (path, schema) in lookups.items()
+    )
+    cs = clickstream(spark, data_dir)
+    return acquisition.acquisition_report(cs.sessions, cs.events_fact, hosts, types)

@@ -7,7 +7,7 @@ WITH latest AS (
 completed AS (
     SELECT * FROM latest
     WHERE event = 'order_completed' AND json_valid(products) AND json_type(products) = 'ARRAY' AND json_array_length(products) > 0
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY original_timestamp NULLS LAST, id) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id, CASE WHEN order_id IS NULL THEN id END ORDER BY original_timestamp NULLS LAST, id) = 1
 ),
 after AS (
     SELECT order_id, sum(CASE WHEN event = 'order_refunded' THEN presentment_amount END) AS refund_amount,

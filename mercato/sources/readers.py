@@ -43,23 +43,24 @@ class Feeds:
         raise AttributeError(name)
 
 
-def load_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a small CSV lookup with a header and declared column types.
+LOOKUPS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "plans", "lookups")
+#: Lookups of more rows are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
-    Lookups are joined with a broadcast hint by the operators; callers keep
-    them to configuration-sized tables (hundreds of rows).
-    """
-    return spark.read.csv(path, header=True, schema=schema)
+
+def sized(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for a broadcast if it is small enough; only as many rows are counted."""
+    small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(lookup) if small else lookup
 
 
-def lookup_from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A lookup table from configuration values held in code."""
-    return spark.createDataFrame(rows, schema)
+def load_lookup(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A CSV lookup with a header and declared column types; values of another type are an error."""
+    return sized(spark.read.csv(path, header=True, schema=schema, mode="FAILFAST"))
 
 
-def typed_nulls(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
-    """Add missing columns as typed NULLs, so feeds can be unioned by name."""
-    for name, dtype in columns.items():
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(dtype))
-    return df
+def packaged_lookup(spark: SparkSession, name: str, schema: T.StructType | str) -> DataFrame:
+    """A lookup that the library brings along; executors need not have its file."""
+    with open(os.path.join(LOOKUPS, f"{name}.csv"), encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    return sized(spark.read.csv(spark.sparkContext.parallelize(lines, 1), header=True, schema=schema, mode="FAILFAST"))

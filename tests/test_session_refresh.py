@@ -16,7 +16,7 @@ CASES = {
     "newest": (["14:00"], [], [("14:00", "14:00", 1, 1)]),
     "continued by a new event": (["10:50"], ["11:10"], [("10:50", "11:10", 2, 1)]),
     "new before stored": (["12:30"], ["11:40"], [("11:40", "11:40", 1, 1), ("12:30", "12:30", 1, 2)]),
-    "unknown until now": ([], ["10:55", "11:05"], [("11:05", "11:05", 1, 1)]),
+    "unknown until now": ([], ["08:00", "10:55", "11:05"], [("10:55", "11:05", 2, 1)]),
     "late and not active": (["09:00"], ["09:10"], [("09:00", "09:00", 1, 1)]),
     "across the cutoff": (["08:00", "10:45", "11:05"], ["11:20"], [("08:00", "08:00", 1, 1), ("10:45", "11:20", 3, 2)]),
     "ann's phone": (["08:00"], ["12:00"], [("08:00", "08:00", 1, 1), ("12:00", "12:00", 1, 3)]),
