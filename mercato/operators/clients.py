@@ -126,9 +126,22 @@ def influencer_scores(usage: DataFrame, contact_deals: DataFrame, deals: DataFra
     )
 
 
+def activity_counts(history: DataFrame) -> DataFrame:
+    """Per contact: page views, clicks on links and buttons, and products put into a basket, at any time."""
+    kind = F.col("event_type")
+    return history.groupBy("contact_pk").agg(
+        F.count_if(kind == "Page View").alias("page_views"),
+        F.count_if(F.lower(kind).contains("clicked")).alias("clicks"),
+        F.count_if(kind == "product_added").alias("product_adds"),
+    )
+
+
 def contact_audiences(contacts: DataFrame, bridge: DataFrame, history: DataFrame, influencers: DataFrame, as_of: str) -> DataFrame:
-    """Per email and name of contacts with a company: last page and visit, influencer status and summed interests."""
-    interests = interest_scores(history)
+    """Per email and name of contacts with a company: last page and visit, influencer status and twelve summed interests.
+
+    These are four topic scores, views of four kinds of pages, the last 90 days' views and ``activity_counts``.
+    """
+    interests = interest_scores(history).join(activity_counts(history), "contact_pk")
     measures = [c for c in interests.columns if c != "contact_pk"] + ["views_90d"]
     people = contacts.join(bridge.select("contact_pk"), "contact_pk", "left_semi").select(
         "contact_pk", F.explode_outer("emails").alias("email"), F.col("contact_name").alias("name")

@@ -121,32 +121,37 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """A declared test: its name, severity and a DataFrame of offending rows plus a failure count."""
+    """A declared test: its name, severity, offending rows, and how to count its failures.
+
+    ``failures`` is an aggregate over ``rows``; checks with the same ``rows`` are counted in one pass.
+    """
 
     name: str
     severity: str
     offending: DataFrame
-    failing_rows: DataFrame  # one row, one column ``failing_rows``
+    rows: DataFrame
+    failures: Column
 
 
 def check_unique(name: str, df: DataFrame, columns: Sequence[str], severity: str = "error") -> Check:
     """Rows whose key occurs more than once; keys with a NULL part are ignored."""
     keyed = df.dropna(subset=list(columns))
     dupes = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
-    return Check(name, severity, dupes, dupes.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failing_rows")))
+    return Check(name, severity, dupes, dupes, F.coalesce(F.sum("occurrences"), F.lit(0)))
 
 
 def check_not_null(name: str, df: DataFrame, column: str, severity: str = "error") -> Check:
     """Rows with a NULL in a required column."""
-    bad = df.filter(F.col(column).isNull())
-    return Check(name, severity, bad, bad.agg(F.count(F.lit(1)).alias("failing_rows")))
+    missing = F.col(column).isNull()
+    return Check(name, severity, df.filter(missing), df, F.count_if(missing))
 
 
 def check_not_constant(name: str, df: DataFrame, column: str, severity: str = "error") -> Check:
     """Fails (1) when the column holds at most one distinct non-NULL value."""
     agg = df.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))
     constant = F.col("min_value").isNull() | (F.col("min_value") == F.col("max_value"))
-    return Check(name, severity, agg.filter(constant), agg.select(F.when(constant, 1).otherwise(0).alias("failing_rows")))
+    varied = F.coalesce(F.min(column) != F.max(column), F.lit(False))
+    return Check(name, severity, agg.filter(constant), df, F.when(varied, 0).otherwise(1))
 
 
 def check_relationship(
@@ -155,18 +160,19 @@ def check_relationship(
     """Child rows whose non-NULL foreign key has no parent."""
     parents = parent.select(F.col(key).alias(column)).distinct()
     orphans = child.filter(F.col(column).isNotNull()).join(parents, on=column, how="left_anti")
-    return Check(name, severity, orphans, orphans.agg(F.count(F.lit(1)).alias("failing_rows")))
+    return Check(name, severity, orphans, orphans, F.count(F.lit(1)))
 
 
 def run_checks(checks: Iterable[Check]) -> DataFrame:
     """One summary row per check: severity, failing rows and pass/warn/fail status."""
-    out = None
+    by_rows: dict[int, list[Check]] = {}
     for c in checks:
-        row = c.failing_rows.select(
-            F.lit(c.name).alias("check_name"),
-            F.lit(c.severity).alias("severity"),
-            F.col("failing_rows").cast("bigint").alias("failing_rows"),
-        )
+        by_rows.setdefault(id(c.rows), []).append(c)
+    out = None
+    for same in by_rows.values():
+        counted = same[0].rows.agg(*[c.failures.cast("bigint").alias(f"n{i}") for i, c in enumerate(same)])
+        one = lambda i, c: F.struct(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity"), F.col(f"n{i}").alias("failing_rows"))
+        row = counted.select(F.inline(F.array(*[one(i, c) for i, c in enumerate(same)])))
         out = row if out is None else out.unionByName(row)
     if out is None:
         raise ValueError("run_checks needs at least one check")

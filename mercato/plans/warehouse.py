@@ -36,6 +36,11 @@ def publish_clickstream(run: PublishingRun, data_dir: str) -> None:
     run.publish("attribution_fact", attribution)
 
 
+def publish_ads(run: PublishingRun, feeds: Feeds) -> None:
+    run.publish("ad_groups_dim", lambda: mk.ad_groups_dim(feeds.ad_loads))
+    run.publish("ads_dim", lambda: mk.ads_dim(feeds.ad_loads, feeds.ad_campaign_loads))
+
+
 def publish_marketing(run: PublishingRun, feeds: Feeds) -> None:
     """Ad dimensions and performance, after the clickstream."""
     reports = lambda: mk.ad_report_latest(feeds.ad_report_loads)
@@ -46,8 +51,7 @@ def publish_marketing(run: PublishingRun, feeds: Feeds) -> None:
 
     run.publish("attribution_by_ad", credited_ads)
     run.publish("ad_campaigns_dim", lambda: mk.ad_campaigns_dim(feeds.ad_campaign_loads))
-    run.publish("ad_groups_dim", lambda: mk.ad_groups_dim(feeds.ad_loads))
-    run.publish("ads_dim", lambda: mk.ads_dim(feeds.ad_loads, feeds.ad_campaign_loads))
+    publish_ads(run, feeds)
     run.publish(
         "ad_performance_fact",
         lambda: mk.ad_performance_fact(reports(), run.table("ads_dim"), run.table("web_events_fact")),
@@ -58,12 +62,16 @@ def publish_marketing(run: PublishingRun, feeds: Feeds) -> None:
     )
 
 
-def publish_storefront(run: PublishingRun, data_dir: str) -> None:
-    store = Storefront(run.spark, data_dir)
+def publish_sales(run: PublishingRun, store: Storefront) -> None:
     run.publish("products_dim", lambda: cm.products_dim(store.products, store.enriched_lines))
-    run.publish("customers_dim", lambda: store.customers_dim)
     run.publish("orders_fact", lambda: cm.orders_fact(store.orders, store.customers))
     run.publish("order_lines_fact", lambda: cm.order_lines_fact(store.enriched_lines))
+
+
+def publish_storefront(run: PublishingRun, data_dir: str) -> None:
+    store = Storefront(run.spark, data_dir)
+    publish_sales(run, store)
+    run.publish("customers_dim", lambda: store.customers_dim)
     run.publish("transactions_fact", lambda: cm.transactions_fact(store.orders))
     run.publish("customer_cohorts", lambda: customer_cohorts(run.spark, data_dir))
     run.publish("product_cross_sell", lambda: product_cross_sell(run.spark, data_dir))

@@ -45,3 +45,9 @@ def test_profile(rows):
     # Two of each: the smaller value wins the tie.
     assert (name["top_value"], name["top_count"], name["mean_length"], name["mean_value"]) == ("a", 2, 1.0, None)
     assert (found["same"]["recommend_not_null"], name["recommend_not_null"], key["recommend_unique"]) == (True, False, False)
+
+
+def test_checks_of_one_table_share_a_pass(rows):
+    checks = [q.check_not_null("missing", rows, "name"), q.check_not_null("keys", rows, "key"), q.check_not_constant("same", rows, "same")]
+    plan = q.run_checks(checks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" not in plan
