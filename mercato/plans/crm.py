@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import checkout as co
-from mercato.operators import crm
+from mercato.operators import crm, people
 from mercato.plans.clickstream import clickstream
 from mercato.sources.readers import Feeds
 
@@ -81,3 +81,11 @@ def contact_interest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_visit_recency(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Per contact: latest page view and page views in the 90 days before ``as_of``."""
     return crm.visit_recency(web_history(spark, data_dir), as_of)
+
+
+def person_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer, contact, visitor and email address with the person it belongs to."""
+    feeds = Feeds(spark, data_dir)
+    return people.person_identities(
+        people.record_links(feeds.web_pages, feeds.web_tracks, feeds.shop_customers, feeds.shop_orders, feeds.crm_contacts)
+    )
