@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.keys import hash_key
 from mercato.functions.numbers import ratio
+from mercato.operators.attribution import campaign_of_ad
 from mercato.sources.versions import latest_row, latest_versions
 
 # UTM source and medium implied by each ad network.
@@ -267,26 +268,19 @@ def campaign_performance_fact(
     )
 
 
-def campaign_acquisition_cost(reports: DataFrame, ads: DataFrame, by_ad: DataFrame) -> DataFrame:
-    """Monthly cost per attributed first order for each campaign.
-
-    ``by_ad`` is the attribution-by-ad table; an ad's campaign is resolved
-    the same way (greatest campaign id among the ad's latest loads).
-    """
-    from mercato.operators.attribution import latest_ads_for_attribution
-
-    ad_campaign = (
-        latest_ads_for_attribution(ads)
-        .filter(F.col("ad_campaign_id").isNotNull())
-        .select("ad_id", "ad_campaign_id")
-        .distinct()
-    )
-    cost = (
+def monthly_campaign_cost(reports: DataFrame, ads: DataFrame) -> DataFrame:
+    """Reported cost of each campaign's ads per month; an ad's campaign is the greatest id among its latest loads."""
+    return (
         reports.filter(F.col("report_level") == "ad")
-        .join(ad_campaign, on="ad_id", how="inner")
+        .join(campaign_of_ad(ads), on="ad_id", how="inner")
         .groupBy("ad_campaign_id", F.trunc(F.to_date("date_start"), "month").alias("month"))
         .agg(F.sum("cost").cast(DEC).alias("cost"))
     )
+
+
+def campaign_acquisition_cost(reports: DataFrame, ads: DataFrame, by_ad: DataFrame) -> DataFrame:
+    """Monthly cost per attributed first order for each campaign; ``by_ad`` is the attribution-by-ad table."""
+    cost = monthly_campaign_cost(reports, ads)
     credits = by_ad.groupBy("ad_campaign_id", F.trunc("session_date", "month").alias("month")).agg(
         F.sum("last_click_attrib").cast("decimal(18,2)").alias("last_click_conversions"),
         F.sum("even_click_attrib").cast("decimal(18,2)").alias("even_click_conversions"),

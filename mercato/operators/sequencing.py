@@ -130,3 +130,24 @@ def gap_sessions(
     return out.drop(
         BUCKET, "__s", "__prev_s", "__next_s", "__inner_start", "__run", "__first_start", "__next_bucket", "__offset"
     )
+
+
+def rank_within(df: DataFrame, key: str, order: Sequence[str], rank: str = "rank", size: str = "group_size") -> DataFrame:
+    """Add each row's place from 0 in its ``key`` by ``order``, and the number of the key's rows.
+
+    The order must be total. Rows are dealt to ranges of it, so a key with most of all rows is
+    ranked by many tasks. The ranges come from a sample and are written to the checkpoint folder,
+    so that a rerun task doesn't draw others.
+    """
+    dealt = df.repartitionByRange(key, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    counts = dealt.groupBy(key, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(key).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        key,
+        "__range",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"),
+        F.sum("__n").over(Window.partitionBy(key)).alias(size),
+    )
+    place = F.row_number().over(Window.partitionBy(key, "__range").orderBy(*order)) - 1
+    ranked = dealt.withColumn("__place", place).join(starts, [key, "__range"])
+    return ranked.withColumn(rank, F.col("__start") + F.col("__place")).drop("__range", "__place", "__start")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions.keys import key_of
 from mercato.operators import commerce as cm
+from mercato.operators import retention
 from mercato.sources.readers import Feeds
 
 
@@ -118,3 +119,13 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: sold, refunded and net quantity and subtotal, first and latest order."""
     s = Storefront(spark, data_dir)
     return cm.product_sales(s.lines, s.orders)
+
+
+def value_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: customers' moves between spending segments, with repeat buyers and spend."""
+    return retention.value_segment_moves(Storefront(spark, data_dir).orders)
+
+
+def repeat_order_forecast(spark: SparkSession, data_dir: str, as_of: str = "2025-10-03 00:00:00") -> DataFrame:
+    """Per customer: the chance of another order within 90 days of ``as_of``."""
+    return retention.repeat_order_forecast(Storefront(spark, data_dir).orders, as_of)
