@@ -172,3 +172,22 @@ def reconcile_checkout_orders(event_orders: DataFrame, shop_orders: DataFrame) -
         "shop_total",
         (F.col("event_total") - F.col("shop_total")).cast("decimal(19,2)").alias("difference"),
     ).filter(F.col("status").isNotNull())
+
+
+def valued_order_events(events: DataFrame, tracks: DataFrame, values: DataFrame) -> DataFrame:
+    """Per order: the earliest completion event whose message names it, its session, and the order's value.
+
+    ``events`` is the web events fact; orders without such an event drop.
+    """
+    named = latest_row(tracks.select("id", "uuid_ts", "order_id"), ["id"], ["uuid_ts"])
+    messages = named.where("order_id IS NOT NULL").select(F.col("id").alias("event_id"), "order_id")
+    completed = events.where(
+        (F.col("event_source") == "track") & (F.col("event_type") == COMPLETED) & F.col("visitor_id").isNotNull()
+    ).select("event_id", "event_ts", "session_id")
+    earliest = (
+        completed.join(messages, "event_id")
+        .groupBy("order_id")
+        .agg(F.min(F.struct("event_ts", "event_id", "session_id")).alias("e"))
+        .select("order_id", "e.*")
+    )
+    return earliest.join(values.withColumn("order_id", F.col("order_id").cast("string")), "order_id")

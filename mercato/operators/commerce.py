@@ -307,6 +307,16 @@ def transactions_fact(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_values(orders: DataFrame) -> DataFrame:
+    """Every order's ``value``: its successful payments less its successful refunds, converted by their rates."""
+    paid = F.when(F.col("kind").isin("sale", "capture"), F.col("amount_converted"))
+    signed = F.when(F.col("status") == "success", paid.when(F.col("kind") == "refund", -F.col("amount_converted")))
+    value = transactions_fact(orders).groupBy("order_id").agg(F.sum(signed).alias("value"))
+    return orders.select("order_id").join(value, "order_id", "left").select(
+        "order_id", F.coalesce("value", F.lit(0)).cast(BIG_MONEY).alias("value")
+    )
+
+
 def daily_breakdown(orders: DataFrame, flags: DataFrame, customers_dimension: DataFrame) -> DataFrame:
     """Per order day: orders and customers with sample, product and any lines, and new customers by type.
 
@@ -473,16 +483,22 @@ def customer_cohorts(orders: DataFrame, lines: DataFrame, as_of: str | _dt.date
     )
 
 
+def _successful(*kinds: str) -> Column:
+    """The summed amounts of an order's successful transactions of some kinds."""
+    return _sum_field(F.filter("transactions", lambda t: (t["status"] == "success") & t["kind"].isin(*kinds)), "amount")
+
+
+def net_payments() -> Column:
+    """What an order's successful payments brought after its refunds, as recorded."""
+    return _successful("sale", "capture") - _successful("refund")
+
+
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     """Per customer: first and latest order, order count, mean order value and lifetime payments.
 
     Transactions are summed inside each order row (no explode), then per customer.
     """
-    def successful(*kinds):
-        return lambda t: (t["status"] == "success") & t["kind"].isin(*kinds)
-
-    spent = _sum_field(F.filter("transactions", successful("sale", "capture")), "amount")
-    refunded = _sum_field(F.filter("transactions", successful("refund")), "amount")
+    spent, refunded = _successful("sale", "capture"), _successful("refund")
     o = orders.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "created_timestamp", "total_price", spent.alias("__spent"), refunded.alias("__refunded")
     )

@@ -51,6 +51,12 @@ def attribution_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.attribution_by_ad(conversion_paths(spark, data_dir), ads)
 
 
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of conversions, by how many would be lost without it."""
+    cs = clickstream(spark, data_dir)
+    return attr.data_driven_attribution(cs.sessions, attr.first_conversions(cs.blended_events))
+
+
 def acquisition_report(spark: SparkSession, data_dir: str, hosts_csv: str | None = None, event_types_csv: str | None = None) -> DataFrame:
     """Monthly traffic, baskets and orders by channel and referring site.
 

@@ -89,3 +89,17 @@ def person_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.person_identities(
         people.record_links(feeds.web_pages, feeds.web_tracks, feeds.shop_customers, feeds.shop_orders, feeds.crm_contacts)
     )
+
+
+def person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per real person, across the shop, the site, the CRM, the helpdesk and mailings."""
+    feeds = Feeds(spark, data_dir)
+    return people.person_profile(
+        person_identities(spark, data_dir),
+        clickstream(spark, data_dir).sessions,
+        feeds.shop_orders,
+        feeds.shop_order_lines,
+        feeds.shop_products,
+        feeds.helpdesk_conversations,
+        feeds.contact_activity,
+    )
