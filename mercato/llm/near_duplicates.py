@@ -13,6 +13,9 @@ resemble none. Map tasks do so with their own rows first, so a large group of co
 reaches the next step as a few leaders. A link stands if the exact Jaccard similarity
 of the shingle sets reaches the threshold. Connected documents form a class.
 
+Leaders only save work. Where a bucket still holds several classes, every document is then
+compared with all those of the other classes, so a link between two followers counts too.
+
 Equal texts are one document throughout. A pair of exactly the threshold's similarity
 shares no band with a probability under 1e-5. Defined cases: a null text is never a
 duplicate; texts without words are duplicates if they are equal.
@@ -39,6 +42,8 @@ THRESHOLD = 0.8
 COVERED = 0.78
 #: Signatures that agree less are not verified: 3.7 standard deviations below the threshold.
 POSSIBLE = 0.68
+#: Documents of a bucket that a task holds at once; the bucket's others pass by.
+BLOCK = 2_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -126,11 +131,15 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _LED = "bucket long, id long, company long, signature binary, other long"
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) worth verifying, from rows of ``id``, ``bands`` and ``signature``."""
+def meetings(signed: DataFrame) -> DataFrame:
+    """One row (``bucket``, ``id``, ``n``) for each band that a document shares with any of the ``n`` in its bucket."""
     banded = signed.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    met = banded.join(shared, "bucket").checkpoint()
+    return banded.join(shared, "bucket")
+
+
+def leader_links(met: DataFrame, signed: DataFrame) -> DataFrame:
+    """Distinct pairs (``a``, ``b``) of documents and their likely leaders, from ``meetings`` and signatures."""
     company = met.groupBy("id").agg(F.sum("n").alias("company"))
     rows = met.select("id", "bucket").join(company, "id").join(signed.select("id", "signature"), "id")
     by_bucket = ["bucket", F.desc("company"), "id"]
@@ -143,6 +152,55 @@ def candidate_links(signed: DataFrame) -> DataFrame:
     return links.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows of one cell that differ in class and may be similar; rows come by cell, those that stay first."""
+    cell, used, pairs, waiting = None, 0, [], 0
+
+    def paired() -> pa.RecordBatch:
+        a, b = (np.concatenate([np.empty(0, np.int64), *(p[i] for p in pairs)]) for i in (0, 1))
+        pairs.clear()
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    ids, classes, held = np.empty(8, np.int64), np.empty(8, np.int64), np.empty((8, COMPONENTS), np.uint8)
+    for batch in batches:
+        signed = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, COMPONENTS)
+        columns = (batch[c].to_pylist() for c in ("bucket", "cell", "stays", "id", "class"))
+        for row, (bucket, part, stays, own, known) in enumerate(zip(*columns, strict=True)):
+            if (bucket, part) != cell:
+                cell, used = (bucket, part), 0
+            others = np.flatnonzero(classes[:used] != known)
+            if len(others):
+                found = ids[others[(held[others] == signed[row]).mean(axis=1) >= POSSIBLE]]
+                pairs.append((np.minimum(found, own), np.maximum(found, own)))
+                waiting += len(found)
+                if waiting > 100_000:
+                    yield paired()
+                    waiting = 0
+            if stays:
+                if used == len(ids):
+                    ids, classes, held = (np.concatenate([x, np.empty_like(x)]) for x in (ids, classes, held))
+                ids[used], classes[used], held[used] = own, known, signed[row]
+                used += 1
+        yield paired()
+        waiting = 0
+
+
+def links_across(met: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct pairs (``a``, ``b``) that share a band, may be similar and differ in their ``root``.
+
+    A large bucket is dealt to cells. Each cell keeps one block of the bucket's documents, and
+    compares them with each other and with the documents of all earlier blocks.
+    """
+    placed = met.join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("class"))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = placed.join(mixed.select("bucket"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    rows = dealt.withColumn("cell", F.explode(F.sequence("block", blocks - 1))).join(signed.select("id", "signature"), "id")
+    rows = rows.select("bucket", "cell", (F.col("block") == F.col("cell")).alias("stays"), "id", "class", "signature")
+    cells = rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", F.desc("stays"))
+    return cells.mapInArrow(_compare, "a long, b long").distinct()
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = plain(batch["text"])
@@ -154,7 +212,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"].slice(first, last - first),
-                    pa.array([x.tobytes() for x in np.split(low, ends[:-1])], pa.binary()),
+                    pa.array([np.unique(x).tobytes() for x in np.split(low, ends[:-1])], pa.binary()),
                 ],
                 names=["id", "shingles"],
             )
@@ -164,7 +222,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-            x, y = (np.unique(np.frombuffer(v.as_buffer(), np.uint32)) for v in (a, b))
+            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (a, b))
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(both >= THRESHOLD * (len(x) + len(y) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -179,6 +237,16 @@ def verified_links(docs: DataFrame, links: DataFrame) -> DataFrame:
     return links.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long")
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` with the classes made one that further links connect. Documents without a class join under their own id."""
+    side = lambda c: roots.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}"))
+    ends = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    tops = connected_components(ends.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    tops = tops.select(F.col("id").alias("root"), F.col("root").alias("top")).checkpoint()
+    alone = tops.join(roots, "root", "left_anti").select(F.col("root").alias("id"), "root")
+    return roots.union(alone).join(tops, "root", "left").select("id", F.coalesce("top", "root").alias("root")).checkpoint()
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` and ``check`` of the text, and ``class_id`` for each row with a text."""
     texts = docs.select(
@@ -192,8 +260,13 @@ def _classes(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .checkpoint()
     )
-    links = candidate_links(copies.drop("digest", "check")).checkpoint()
-    roots = connected_components(verified_links(docs, links))
+    met = meetings(copies).checkpoint()
+    led = leader_links(met, copies).checkpoint()
+    roots = connected_components(verified_links(docs, led))
+    rest = links_across(met, copies, roots).join(led, ["a", "b"], "left_anti").checkpoint()
+    more = verified_links(docs, rest).checkpoint()
+    if not more.isEmpty():
+        roots = _joined(roots, more)
     classes = roots.join(roots.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("id", "class_id")
     named = (
         copies.select("digest", "check", "id")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from mercato.llm import near_duplicates
 from mercato.llm.near_duplicates import COMPONENTS, drop_near_duplicates, duplicate_classes, signatures
 from mercato.llm.words import plain, shingle_hashes, word_hashes
 from mercato.operators.components import connected_components
@@ -108,3 +109,22 @@ def test_missing_and_repeated_ids(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r["row"] for r in kept.collect()) == ["a", "b", "d", "e", "f", "g", "h", "i"]
+
+
+def test_links_between_followers_count(spark, monkeypatch):
+    """Texts from one template with many choices: most are nearly alike enough, few are alike enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20, raising=False)
+    rng = random.Random(11)
+    template = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(250):
+        words = list(template)
+        for slot in range(30):
+            words[slot * 13 + 5] += rng.choice("ab")
+        texts.append(" ".join(words))
+    number: dict[tuple, int] = {}  # whole numbers compare faster than runs of words
+    sets = [{number.setdefault(x, len(number)) for x in shingles(t)} for t in texts]
+    alike = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    got = dict(duplicate_classes(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect())
+    assert [(i, j) for i, j in alike if got[i] != got[j]] == []
+    assert len(set(got.values())) > 10
