@@ -5,8 +5,8 @@ all words before it, and the class's words share its probability by their counts
 training documents. The most frequent words have a class each; the others are classed by
 their endings. The counts cover all training documents. The network (a GRU in numpy) is
 fitted by truncated backpropagation: gradients stop at the start of a window, while the
-state is carried on. It starts with a bounded sample and goes on with stretches from all
-over the corpus, learned from by many tasks at once. Scoring carries the state through the
+state is carried on. A bounded sample gives the weights to start from; then the network learns
+from every word of all training documents, in many tasks at once. Scoring carries the state through the
 whole document, however long.
 
 Each worker holds the counts of the most frequent words. The other occurrences are few and
@@ -20,7 +20,7 @@ classes equally likely.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,10 +43,8 @@ SAMPLE = 2_000
 STREAMS = 96
 WINDOW = 16
 PASSES = 2
-#: Rounds over all training documents; in each, one stretch of STRETCH words in SPARSE is learned from.
-ROUNDS = 2
-SPARSE = 16
-STRETCH = 64
+#: Streams side by side when the network learns from all training documents.
+WIDE = 512
 #: Documents that are scored side by side.
 SIDE_BY_SIDE = 1_024
 
@@ -113,6 +111,7 @@ def window_gradients(
     grads["bias"] = error.sum(axis=(0, 1))
     back = error @ net["out"].T
     carried = np.zeros_like(h)
+    inputs = np.empty((steps, width, 3 * HIDDEN), h.dtype)
     for t in reversed(range(steps)):
         old, keep, reset, new, inner = caches[t]
         d = back[t] + carried
@@ -120,23 +119,29 @@ def window_gradients(
         d_keep = d * (old - new) * keep * (1 - keep)
         d_reset = d_new * inner * reset * (1 - reset)
         fed = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        np.add.at(grads["in"], before[t], fed)
+        inputs[t] = fed
         fed[:, 2 * HIDDEN :] *= reset
         grads["state"] += old.T @ fed
         carried = (d * keep + fed @ net["state"].T) * (before[t] != _END)[:, None]
+    fed_classes = (before.reshape(-1, 1) == np.arange(CLASSES)).astype(h.dtype)
+    grads["in"] = fed_classes.T @ inputs.reshape(-1, 3 * HIDDEN)
     return loss, grads, h
 
 
-def fit_network(documents: list[np.ndarray], net: dict[str, np.ndarray], passes: int = PASSES, pace: float = 0.01, updates: int = 200) -> dict[str, np.ndarray]:
+def fit_network(
+    documents: list[np.ndarray], net: dict[str, np.ndarray], passes: int = PASSES, pace: float = 0.01, updates: int = 200, most: int = STREAMS
+) -> dict[str, np.ndarray]:
     """Truncated backpropagation over the documents' classes, laid end to end in parallel streams, from the weights of ``net``."""
-    words = np.concatenate([[_END], *documents]).astype(np.int64) if documents else np.zeros(1, np.int64)
-    # A small sample is read in fewer streams, which gives more updates.
-    streams = max(1, min(STREAMS, (len(words) - 1) // (updates * WINDOW)))
-    length = (len(words) - 1) // streams
-    if not length:
+    if not documents:
         return net
-    before = words[: streams * length].reshape(streams, length).T
-    target = words[1 : streams * length + 1].reshape(streams, length).T
+    words = np.concatenate(documents).astype(np.int64)
+    # A small sample is read in fewer streams, which gives more updates.
+    streams = max(1, min(most, len(words) // (updates * WINDOW)))
+    length = -(-len(words) // streams)
+    # The last stream is filled up from the first document, so no word is left out.
+    words = np.resize(words, streams * length)
+    target = words.reshape(streams, length).T
+    before = np.append(_END, words[:-1]).reshape(streams, length).T
     windows = [(a, min(length, a + WINDOW)) for a in range(0, length, WINDOW)]
     mean, square = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     step, steps = 0, passes * len(windows)
@@ -262,45 +267,35 @@ def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
 
 
 def refine_network(training: DataFrame, vocabulary: Broadcast[Vocabulary], net: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Fit the network further to all training documents, in rounds.
+    """Fit the network further to every word of all training documents.
 
-    In each round every task starts from the same weights and learns from its own documents, of which it
-    reads one stretch in ``SPARSE``, long texts in proportion. The weights then become the
-    tasks' mean by the number of words read. Spark sums them, so the driver sees one set of weights a round.
+    Every task starts from the same weights and learns from its own documents. The weights then become
+    the tasks' mean by the number of words read. Spark sums them, so the driver sees one set of weights.
     """
     shapes = {k: v.shape for k, v in net.items()}
+    start = training.sparkSession.sparkContext.broadcast(net)
 
-    def learn(start: Broadcast[dict[str, np.ndarray]], turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, read = start.value, 0
-            for batch in batches:
-                texts = plain(batch["text"])
-                for low, high in slices(texts):
-                    *_, classes, bounds = vocabulary.value.read(texts.slice(low, high - low))
-                    at = np.arange(len(classes)) // STRETCH
-                    keep = mix(at.astype(np.uint64) + np.uint64(turn << 40)) % np.uint64(SPARSE) == 0
-                    parts = [np.append(classes[a:b][keep[a:b]], np.int16(_END)) for a, b in zip(bounds, bounds[1:]) if keep[a:b].any()]
-                    words = sum(map(len, parts))
-                    if words:
-                        own, read = fit_network(parts, own, passes=1, pace=0.003, updates=20), read + words
-            if read:
-                flat = np.concatenate([own[k].ravel() for k in shapes]).astype(np.float64)
-                columns = [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * read), pa.array(np.full(len(flat), read, np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "words"])
-
-        return run
-
-    for turn in range(ROUNDS):
-        start = training.sparkSession.sparkContext.broadcast(net)
-        learned = training.select("text").mapInArrow(learn(start, turn), "place int, value double, words long")
-        mean = learned.groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toArrow()
-        if not len(mean):
-            break
-        flat = np.zeros(len(mean), np.float32)
-        flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
-        ends = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])
-        net = {k: part.reshape(shapes[k]) for k, part in zip(shapes, np.split(flat, ends[:-1]), strict=True)}
-    return net
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, read = start.value, 0
+        for batch in batches:
+            texts = plain(batch["text"])
+            for low, high in slices(texts):
+                *_, classes, bounds = vocabulary.value.read(texts.slice(low, high - low))
+                parts = [np.append(classes[a:b], np.int16(_END)) for a, b in zip(bounds, bounds[1:])]
+                own, read = fit_network(parts, dict(own), passes=1, pace=0.003, updates=20, most=WIDE), read + sum(map(len, parts))
+        if read:
+            flat = np.concatenate([own[k].ravel() for k in shapes]).astype(np.float64)
+            columns = [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * read), pa.array(np.full(len(flat), read, np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "words"])
+
+    learned = training.select("text").mapInArrow(learn, "place int, value double, words long")
+    mean = learned.groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toArrow()
+    if not len(mean):
+        return net
+    flat = np.zeros(len(mean), np.float32)
+    flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])
+    return {k: part.reshape(shapes[k]) for k, part in zip(shapes, np.split(flat, ends[:-1]), strict=True)}
 
 
 def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
