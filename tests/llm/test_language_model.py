@@ -88,10 +88,9 @@ def test_without_training_documents_and_empty_table(spark):
 
 def test_network_learns_from_every_word(spark):
     """Each word has a class of its own; its input weights change only if the network was fed with it."""
-    texts = [" ".join(f"w{k}x{i}" for i in range(n)) for k, n in enumerate([1, 3, 70, 15])]
-    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).repartition(2)
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" + " often" * 99 for i in range(60))), (2, "short")], SCHEMA)
     vocabulary, _ = lm.learn_vocabulary(docs)
     net = lm.start_network(vocabulary.class_tokens)
     net["out"] = np.random.default_rng(1).normal(0, 0.3, net["out"].shape).astype(np.float32)
     learned = lm.refine_network(docs, spark.sparkContext.broadcast(vocabulary), net)
-    assert (learned["in"] != net["in"]).any(axis=1)[1:90].all()
+    assert (learned["in"] != net["in"]).any(axis=1)[1:63].all()
