@@ -15,6 +15,7 @@ of the shingle sets reaches the threshold. Connected documents form a class.
 
 Leaders only save work. Where a bucket still holds several classes, every document is then
 compared with all those of the other classes, so a link between two followers counts too.
+Such pairs are compared where they meet; only the classes that they join leave the task.
 
 Equal texts are one document throughout. A pair of exactly the threshold's similarity
 shares no band with a probability under 1e-5. Defined cases: a null text is never a
@@ -44,6 +45,8 @@ COVERED = 0.78
 POSSIBLE = 0.68
 #: Documents of a bucket that a task holds at once; the bucket's others pass by.
 BLOCK = 2_000
+#: Bytes of shingle sets and signatures that a task holds at once where shingles are compared.
+BLOCK_BYTES = 1 << 22
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -152,53 +155,127 @@ def leader_links(met: DataFrame, signed: DataFrame) -> DataFrame:
     return links.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows of one cell that differ in class and may be similar; rows come by cell, those that stay first."""
-    cell, used, pairs, waiting = None, 0, [], 0
+def _grown(n: int, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The arrays with room for more than ``n`` rows."""
+    return arrays if n < len(arrays[0]) else tuple(np.concatenate([x, np.empty_like(x)]) for x in arrays)
 
-    def paired() -> pa.RecordBatch:
-        a, b = (np.concatenate([np.empty(0, np.int64), *(p[i] for p in pairs)]) for i in (0, 1))
-        pairs.clear()
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
+def _accompanied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that may be similar to one of another class in their cell; rows come by cell, those that stay first."""
+    cell, used, out = None, 0, []
     ids, classes, held = np.empty(8, np.int64), np.empty(8, np.int64), np.empty((8, COMPONENTS), np.uint8)
+    found = np.empty(8, bool)
+
+    def finished() -> None:
+        out.extend((cell[0], ids[k], classes[k]) for k in np.flatnonzero(found[:used]))
+
+    def given() -> pa.RecordBatch:
+        columns = [pa.array([r[i] for r in out], pa.int64()) for i in range(3)]
+        out.clear()
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "id", "class"])
+
     for batch in batches:
         signed = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, COMPONENTS)
         columns = (batch[c].to_pylist() for c in ("bucket", "cell", "stays", "id", "class"))
         for row, (bucket, part, stays, own, known) in enumerate(zip(*columns, strict=True)):
             if (bucket, part) != cell:
+                finished()
                 cell, used = (bucket, part), 0
             others = np.flatnonzero(classes[:used] != known)
-            if len(others):
-                found = ids[others[(held[others] == signed[row]).mean(axis=1) >= POSSIBLE]]
-                pairs.append((np.minimum(found, own), np.maximum(found, own)))
-                waiting += len(found)
-                if waiting > 100_000:
-                    yield paired()
-                    waiting = 0
+            likely = others[(held[others] == signed[row]).mean(axis=1) >= POSSIBLE] if len(others) else others
+            found[likely] = True
             if stays:
-                if used == len(ids):
-                    ids, classes, held = (np.concatenate([x, np.empty_like(x)]) for x in (ids, classes, held))
-                ids[used], classes[used], held[used] = own, known, signed[row]
+                ids, classes, held, found = _grown(used, ids, classes, held, found)
+                ids[used], classes[used], held[used], found[used] = own, known, signed[row], len(likely) > 0
                 used += 1
-        yield paired()
-        waiting = 0
+            elif len(likely):
+                out.append((bucket, own, known))
+        yield given()
+    finished()
+    yield given()
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both >= THRESHOLD * (len(x) + len(y) - both)
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each class that a cell joins to others, linked to the least of them; rows come as for ``_accompanied``."""
+    cell, used, sets, now = None, 0, [], {}
+    classes, held = np.empty(8, np.int64), np.empty((8, COMPONENTS), np.uint8)
+    marks = np.zeros(1 << 20, np.uint8)
 
+    def given(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-def links_across(met: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) that share a band, may be similar and differ in their ``root``.
+    for batch in batches:
+        links: list[tuple[int, int]] = []
+        signed = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, COMPONENTS)
+        columns = (batch[c].to_pylist() for c in ("bucket", "cell", "stays", "class", "shingles"))
+        for row, (bucket, part, stays, known, packed) in enumerate(zip(*columns, strict=True)):
+            if (bucket, part) != cell:
+                links.extend(now.items())
+                cell, used, sets, now = (bucket, part), 0, [], {}
+            known, shingles = now.get(known, known), np.frombuffer(packed, np.uint32)
+            others = np.flatnonzero(classes[:used] != known)
+            likely = others[(held[others] == signed[row]).mean(axis=1) >= POSSIBLE] if len(others) else others
+            if len(likely):
+                # Shingles with equal low bits are at least as many as equal shingles, and quicker to count.
+                low = shingles & np.uint32(len(marks) - 1)
+                marks[low] = 1
+                sizes = np.array([len(sets[k]) for k in likely])
+                hits = marks[np.concatenate([sets[k] for k in likely]) & np.uint32(len(marks) - 1)]
+                most = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+                marks[low] = 0
+                likely = likely[most >= THRESHOLD * (sizes + len(shingles) - most)]
+            for k in likely:
+                if classes[k] != known and _alike(sets[k], shingles):
+                    known, old = sorted((known, int(classes[k])))
+                    classes[:used][classes[:used] == old] = known
+                    now = {c: known if to == old else to for c, to in now.items()} | {old: known}
+            if stays:
+                classes, held = _grown(used, classes, held)
+                classes[used], held[used] = known, signed[row]
+                sets.append(shingles)
+                used += 1
+        yield given(links)
+    yield given(list(now.items()))
 
-    A large bucket is dealt to cells. Each cell keeps one block of the bucket's documents, and
-    compares them with each other and with the documents of all earlier blocks.
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """The rows of each ``bucket``, dealt to as many cells as its ``blocks``.
+
+    Each cell keeps one block of the bucket's documents, and compares them with each other and
+    with the documents of all earlier blocks.
+    """
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = dealt.withColumn("cell", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    return dealt.select("bucket", "cell", (F.col("block") == F.col("cell")).alias("stays"), "id", "class")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", F.desc("stays"))
+
+
+def links_across(docs: DataFrame, met: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the classes of similar documents that share a band and differ in their ``root``.
+
+    A document without a root is a class of its own. The links connect whatever all pairs would
+    connect, but each cell gives fewer than it has documents. Signatures tell first which
+    documents need a comparison of their shingles at all.
     """
     placed = met.join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("class"))
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = placed.join(mixed.select("bucket"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    rows = dealt.withColumn("cell", F.explode(F.sequence("block", blocks - 1))).join(signed.select("id", "signature"), "id")
-    rows = rows.select("bucket", "cell", (F.col("block") == F.col("cell")).alias("stays"), "id", "class", "signature")
-    cells = rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", F.desc("stays"))
-    return cells.mapInArrow(_compare, "a long, b long").distinct()
+    several = placed.join(mixed.select("bucket"), "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    signature = signed.select("id", "signature")
+    asked = _by_cell(_in_cells(several).join(signature, "id")).mapInArrow(_accompanied, "bucket long, id long, class long")
+    asked = asked.distinct().checkpoint()
+    sets = shingle_sets(docs, asked.select("id").distinct())
+    sizes = asked.join(sets.select("id", F.length("shingles").alias("size")), "id").groupBy("bucket")
+    blocks = sizes.agg(F.ceil(F.sum(F.col("size") + COMPONENTS) / BLOCK_BYTES).alias("blocks"))
+    rows = _in_cells(asked.join(blocks, "bucket")).join(signature, "id").join(sets, "id")
+    return _by_cell(rows).mapInArrow(_connect, "a long, b long").distinct()
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,21 +295,22 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def shingle_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``shingles``, the packed hashes of a document's shingles, for each ``id`` that is asked for."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, "id", "left_semi")
+    return texts.mapInArrow(_shingle_sets, "id long, shingles binary").checkpoint()
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (a, b))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(both >= THRESHOLD * (len(x) + len(y) - both))
+        sets = ([np.frombuffer(v.as_buffer(), np.uint32) for v in batch[c]] for c in ("shingles_a", "shingles_b"))
+        keep = [_alike(x, y) for x, y in zip(*sets, strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def verified_links(docs: DataFrame, links: DataFrame) -> DataFrame:
     """The links whose documents' shingle sets have the threshold's Jaccard similarity."""
-    asked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, "id", "left_semi")
-    sets = texts.mapInArrow(_shingle_sets, "id long, shingles binary").checkpoint()
+    sets = shingle_sets(docs, links.select(F.col("a").alias("id")).union(links.select("b")).distinct())
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}"))
     return links.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long")
 
@@ -263,8 +341,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     met = meetings(copies).checkpoint()
     led = leader_links(met, copies).checkpoint()
     roots = connected_components(verified_links(docs, led))
-    rest = links_across(met, copies, roots).join(led, ["a", "b"], "left_anti").checkpoint()
-    more = verified_links(docs, rest).checkpoint()
+    more = links_across(docs, met, copies, roots).checkpoint()
     if not more.isEmpty():
         roots = _joined(roots, more)
     classes = roots.join(roots.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("id", "class_id")

@@ -128,3 +128,25 @@ def test_links_between_followers_count(spark, monkeypatch):
     got = dict(duplicate_classes(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect())
     assert [(i, j) for i, j in alike if got[i] != got[j]] == []
     assert len(set(got.values())) > 10
+
+
+def test_links_of_a_large_family_grow_with_its_size(spark, monkeypatch):
+    """As many links as join the family, not one for each pair."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    texts = [" ".join(f"w{i}" for i in range(200)) + f" end{k}" for k in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    seen = []
+    across = near_duplicates.links_across
+
+    def alone(docs, met, signed, roots):
+        """All documents as classes of their own, as if no leader had been found."""
+        seen.extend(across(docs, met, signed, roots.limit(0)).collect())
+        return across(docs, met, signed, roots.limit(0))
+
+    monkeypatch.setattr(near_duplicates, "links_across", alone)
+    assert {r["class_id"] for r in duplicate_classes(docs).collect()} == {0}
+    links = {(r["a"], r["b"]) for r in seen}
+    found = connected_components(spark.createDataFrame(sorted(links), "a long, b long")).collect()
+    assert len(found) == 80 and len({r["root"] for r in found}) == 1
+    assert len(links) < 80 * 79 / 4
