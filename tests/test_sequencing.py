@@ -81,3 +81,13 @@ def test_ordered_neighbours_match_brute_force(spark):
             nxt = items[i + 1][1] if i + 1 < len(items) else None
             want[r[2]] = (i + 1, prev, nxt)
     assert {r.eid: (r.seq, r.prev_ts, r.next_ts) for r in got} == want
+
+
+def test_session_numbers_alone_need_no_order_of_rows(spark):
+    """Without the gap to the next row, rows are neither sorted nor moved with their tiebreak."""
+    rows = [("a", dt.datetime(2024, 1, 1, 0, m), m) for m in (0, 29, 59)] + [("a", dt.datetime(2024, 1, 1, 1, 30), 90)]
+    numbered = gap_sessions(spark.createDataFrame(rows, "key string, ts timestamp, eid long"), ["key"], "ts", ["eid"])
+    sizes = numbered.groupBy("key", "session_number").count()
+    assert sorted(tuple(r) for r in sizes.collect()) == [("a", 1, 3), ("a", 2, 1)]
+    plan = sizes._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "eid" in line and "LogicalRDD" not in line]
