@@ -91,3 +91,14 @@ def test_session_numbers_alone_need_no_order_of_rows(spark):
     assert sorted(tuple(r) for r in sizes.collect()) == [("a", 1, 3), ("a", 2, 1)]
     plan = sizes._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "eid" in line and "LogicalRDD" not in line]
+
+
+def test_unused_numbers_cost_no_join(spark):
+    """Rows without a key or a time drop; if the numbers aren't asked for, nothing else happens."""
+    rows = [("a", dt.datetime(2024, 1, 1), 1), ("a", dt.datetime(2024, 1, 2), 2), (None, dt.datetime(2024, 1, 1), 3), ("a", None, 4)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, eid long")
+    numbered = ordered_neighbours(df, ["key"], "ts", ["eid"])
+    assert {r.eid: r.seq for r in numbered.collect()} == {1: 1, 2: 2}
+    unused = numbered.select("eid")
+    assert "Join" not in unused._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.eid for r in unused.collect()} == {1, 2}
