@@ -102,3 +102,24 @@ def test_unused_numbers_cost_no_join(spark):
     unused = numbered.select("eid")
     assert "Join" not in unused._jdf.queryExecution().optimizedPlan().toString()
     assert {r.eid for r in unused.collect()} == {1, 2}
+
+
+def test_sessions_are_built_from_short_stretches_of_events(spark):
+    """They equal sessions rolled up from numbered events, but each event is moved only twice: to its message, then to its visitor."""
+    from mercato.operators import web
+    from mercato.sources.schemas import WEB_PAGES, WEB_TRACKS
+
+    rng, start = random.Random(5), dt.datetime(2024, 1, 1)
+    calls = [
+        (f"m{k}", rng.choice(["a", "b", "c", "d", None]), rng.choice([None, None, None, "u1", "u2"]), f"/p{k}",
+         start + dt.timedelta(seconds=600 * rng.randrange(400)), start)
+        for k in range(300)
+    ]  # invented page calls
+    made = spark.createDataFrame(calls, "id string, anonymous_id string, user_id string, url string, received_at timestamp, uuid_ts timestamp")
+    pages = spark.createDataFrame([], WEB_PAGES).unionByName(made, allowMissingColumns=True)
+    stream = web.Clickstream(pages, spark.createDataFrame([], WEB_TRACKS))
+    rolled = web.session_cadence(web.rollup_sessions(stream.sessionized), stream.identities).select(*web.WEB_SESSIONS_FACT_COLUMNS)
+    got = stream.sessions
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rolled.collect()))
+    count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert count(got) <= count(rolled) / 2
