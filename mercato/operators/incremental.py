@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mercato.functions.keys import hash_key
 from mercato.functions.skew import splittable
 from mercato.operators.sequencing import ordered_neighbours
-from mercato.operators.web import blend_users, rollup_sessions, sessionize_events, stitch_identities
+from mercato.operators.web import blended_sessions, sessionize_events
 
 
 def _cutoff(stored: DataFrame, column: str, lookback_hours: float) -> DataFrame:
@@ -69,7 +69,7 @@ def refresh_recent_sessions(
     cutoff = _cutoff(stored_sessions, "session_start_ts", lookback_hours)
     active = active_visitors(base_events, cutoff)
     histories = base_events.join(splittable(active, "visitor_id"), on="visitor_id", how="left_semi")
-    current = rollup_sessions(sessionize_events(histories, gap_seconds, bucket_seconds))
+    current = blended_sessions(histories, gap_seconds, bucket_seconds)
     recent = current.join(splittable(active, "visitor_id"), on="visitor_id").filter(F.col("session_end_ts") >= F.col("__cutoff"))
     since = recent.groupBy("visitor_id").agg(F.min("session_start_ts").alias("__since"), F.min("session_number").alias("__first"))
     stored = stored_sessions.join(splittable(since, "visitor_id"), on="visitor_id", how="left")
@@ -80,7 +80,7 @@ def refresh_recent_sessions(
     recent = recent.withColumn("session_id", hash_key("visitor_id", "session_number"))
     kept_per_user = kept.groupBy("blended_user_id").agg(F.count(F.lit(1)).alias("__kept_u"))
     ranked = ordered_neighbours(
-        blend_users(recent, stitch_identities(histories)),
+        recent,
         ["blended_user_id"],
         "session_start_ts",
         ["session_id"],
