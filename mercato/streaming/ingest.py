@@ -3,7 +3,7 @@
 Each micro-batch is committed once to an append-only log (see ``batchlog``): a batch
 replayed after a failure is skipped, so replays never duplicate rows. Now and then the log
 is folded into a snapshot with one row per message. A reader takes the snapshot and
-reduces only the messages that came after it, so neither a batch nor a read goes through
+only those batches that came after it, so neither a batch nor a read goes through
 the whole log. Old snapshots and batches stay until whoever runs the stream removes them.
 """
 
@@ -56,12 +56,9 @@ class MessageLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per message; exact copies collapse."""
         snapshot, loads = self._parts(spark)
-        keys, order = list(self.keys), [self.version]
-        if snapshot is None:
-            return latest_row(loads, keys, order)
-        again = loads.select(*keys).distinct()
-        changed = snapshot.join(again, keys, "left_semi").select(*loads.columns).unionByName(loads)
-        return snapshot.join(again, keys, "left_anti").select(*loads.columns).unionByName(latest_row(changed, keys, order))
+        # The snapshot's rows are the latest of their messages, so all rows are compared in one go.
+        rows = loads if snapshot is None else loads.unionByName(snapshot)
+        return latest_row(rows, list(self.keys), [self.version])
 
     def fold(self, spark: SparkSession, batch_id: int) -> None:
         """Write a new snapshot up to this batch if enough has come in since the last one."""
