@@ -17,6 +17,19 @@ from mercato.operators.sequencing import ordered_neighbours
 from mercato.operators.web import blended_sessions, sessionize_events
 
 
+# What the refreshed tables hold, and all that a refresh reads of the stored ones.
+REFRESHED_EVENTS = ["event_source", "event_id", "visitor_id", "event_ts", "session_id", "session_number", "time_on_page_s"]
+REFRESHED_SESSIONS = [
+    "session_id",
+    "visitor_id",
+    "blended_user_id",
+    "session_start_ts",
+    "session_end_ts",
+    "events",
+    "user_session_number",
+]
+
+
 def _cutoff(stored: DataFrame, column: str, lookback_hours: float) -> DataFrame:
     """One row: the newest stored time less the lookback. With nothing stored, every event is new."""
     seconds = int(round(lookback_hours * 3600))
@@ -45,9 +58,8 @@ def resessionize_active_visitors(stored_events: DataFrame, base_events: DataFram
     cutoff = _cutoff(stored_events, "event_ts", lookback_hours)
     active = splittable(active_visitors(base_events, cutoff).select("visitor_id"), "visitor_id")
     recomputed = sessionize_events(base_events.join(active, on="visitor_id", how="left_semi"))
-    cols = ["event_source", "event_id", "visitor_id", "event_ts", "session_id", "session_number", "time_on_page_s"]
     kept = stored_events.join(active, on="visitor_id", how="left_anti")
-    return kept.select(*cols).unionByName(recomputed.select(*cols))
+    return kept.select(*REFRESHED_EVENTS).unionByName(recomputed.select(*REFRESHED_EVENTS))
 
 
 def refresh_recent_sessions(
@@ -91,5 +103,4 @@ def refresh_recent_sessions(
     ranked = ranked.join(splittable(kept_per_user, "blended_user_id"), on="blended_user_id", how="left").withColumn(
         "user_session_number", (F.coalesce("__kept_u", F.lit(0)) + F.col("__rank")).cast("bigint")
     )
-    cols = ["session_id", "visitor_id", "blended_user_id", "session_start_ts", "session_end_ts", "events", "user_session_number"]
-    return kept.select(*cols).unionByName(ranked.select(*cols))
+    return kept.select(*REFRESHED_SESSIONS).unionByName(ranked.select(*REFRESHED_SESSIONS))
