@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.versions import latest_row
+from mercato.sources.versions import latest_load
 
 COMPLETED, REFUNDED, DELETED = "order_completed", "order_refunded", "order_deleted"
 
@@ -51,7 +51,7 @@ def order_events(tracks: DataFrame) -> DataFrame:
     Messages are reduced to their latest load before filtering by event, so a
     reload that changes a message's event name is honoured.
     """
-    latest = latest_row(tracks.select(*ORDER_EVENT_COLUMNS), ["id"], ["uuid_ts"])
+    latest = latest_load(tracks.select(*ORDER_EVENT_COLUMNS), ["id"], ["uuid_ts"])
     return checkout_messages(latest)
 
 
@@ -179,7 +179,7 @@ def valued_order_events(events: DataFrame, tracks: DataFrame, values: DataFrame)
 
     ``events`` is the web events fact; orders without such an event drop.
     """
-    named = latest_row(tracks.select("id", "uuid_ts", "order_id"), ["id"], ["uuid_ts"])
+    named = latest_load(tracks.select("id", "uuid_ts", "order_id"), ["id"], ["uuid_ts"])
     messages = named.where("order_id IS NOT NULL").select(F.col("id").alias("event_id"), "order_id")
     completed = events.where(
         (F.col("event_source") == "track") & (F.col("event_type") == COMPLETED) & F.col("visitor_id").isNotNull()
